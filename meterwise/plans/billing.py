@@ -278,5 +278,11 @@ def billing_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return checks
 
 
-__all__ = ["bill_run", "bill_line_fingerprint", "number_usage", "exact_usage_line_sample", "fault_injection",
+def billing_gate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The billing gate's checks and fault counts, published without stopping the run."""
+    return billing_gate(spark, data_dir, out_dir, fail=False, period=period)
+
+
+__all__ = ["bill_run", "billing_gate_report", "bill_line_fingerprint", "number_usage", "exact_usage_line_sample", "fault_injection",
            "billing_gate", "plant_faults", "clean_billing", "sample_size"]

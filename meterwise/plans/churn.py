@@ -210,13 +210,13 @@ def silent_active_months(spark: SparkSession, data_dir: str, period: BillingPeri
 
 # --- model jobs -----------------------------------------------------------------------------------------------
 
-def model_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    return job_dir(spark, "churn_model", out_dir)
+def model_dir(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    return job_dir(spark, "churn_model", out_dir, data_dir)
 
 
 def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """The saved churn model, trained and saved first if this run has none."""
-    path = model_dir(spark, out_dir)
+    path = model_dir(spark, data_dir, out_dir)
     model = cm.load_if_present(spark, path)
     if model is None:
         features, _ = churn_features(spark, RawTables(spark, data_dir))
@@ -227,7 +227,7 @@ def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on 80% of subscribers, save the model and its importances, report holdout metrics."""
     features, _ = churn_features(spark, RawTables(spark, data_dir))
-    path = model_dir(spark, out_dir)
+    path = model_dir(spark, data_dir, out_dir)
     model = cm.train(features, path)
     publish_table(cm.feature_importance(spark, model), f"{path}_importance")
     return cm.holdout_metrics(model, features)
@@ -257,7 +257,7 @@ def churn_top_risks(spark: SparkSession, data_dir: str, k: int = 10, out_dir: st
 def churn_model_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
     """Cross-validate a grid of model settings, save the best model, report every setting."""
     features, _ = churn_features(spark, RawTables(spark, data_dir))
-    return cm.tune(spark, features, job_dir(spark, "churn_model_tuned", out_dir), folds)
+    return cm.tune(spark, features, job_dir(spark, "churn_model_tuned", out_dir, data_dir), folds)
 
 
 __all__ = ["churn_feature_table", "signup_cohort_retention", "monthly_churn_rate", "churn_rate_by_plan",

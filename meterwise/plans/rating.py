@@ -61,7 +61,7 @@ def rated_usage_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the usage table in consecutive usage_id batches, in shuffled order with one batch
     merged twice, and return the target: one row per distinct usage_id."""
     raw = RawTables(spark, data_dir)
-    target = job_dir(spark, "rated_usage_upsert", out_dir)
+    target = job_dir(spark, "rated_usage_upsert", out_dir, data_dir)
     bounds = raw.usage.agg(F.min("usage_id"), F.max("usage_id")).first()
     lo, hi = bounds[0], bounds[1]
     if lo is not None:

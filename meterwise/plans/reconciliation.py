@@ -100,7 +100,7 @@ def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str
                                 tolerance: Decimal = DEFAULT_TOLERANCE,
                                 period: BillingPeriod = DEFAULT_PERIOD, parallel_months: int = 6) -> DataFrame:
     """Run the monthly replacement for each month of the period and return the target table."""
-    target = job_dir(spark, "reconciliation_month_upsert", out_dir)
+    target = job_dir(spark, "reconciliation_month_upsert", out_dir, data_dir)
     months = months or [add_months(period.start, i) for i in range(period.months)]
     # Each month replaces only its own partition, so months can run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=min(parallel_months, len(months))) as pool:

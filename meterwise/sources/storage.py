@@ -7,6 +7,8 @@ only the partitions present in the new data, so a rerun converges to the same re
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,11 +25,19 @@ def shared_dir(spark: SparkSession) -> str:
     return (configured or current).rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder for ``job``: ``out_dir`` if given, else a folder under the shared folder."""
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
+    """Output folder for ``job``: ``out_dir`` if given, else a folder under the shared folder.
+
+    Jobs that keep state between runs (stream checkpoints, merge targets, saved models,
+    logs) pass their input folder as ``source``, so state built from one input is never
+    resumed against another.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/meterwise/{spark.sparkContext.applicationId}/{job}"
+    base = f"{shared_dir(spark)}/meterwise/{spark.sparkContext.applicationId}/{job}"
+    if source:
+        base = f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
+    return base
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] | None = None) -> DataFrame:
