@@ -51,5 +51,7 @@ def billing_stream_duplicate_alerts(spark: SparkSession, data_dir: str, out_dir:
     base = job_dir(spark, "billing_stream_duplicate_alerts", out_dir, source or data_dir)
     stream = feeds.read_feed(spark, source or feeds.default_source(data_dir, "fact_billing"), "fact_billing",
                              max_files_per_trigger)
-    feeds.duplicate_bill_alerts_feed(stream, f"{base}/alerts", f"{base}/_checkpoint")
-    return spark.read.schema(feeds.ALERT_SCHEMA).parquet(f"{base}/alerts")
+    alerts = feeds.duplicate_bill_alerts_feed(stream, f"{base}/state", f"{base}/_checkpoint")
+    if not feeds._exists(spark, alerts):
+        return spark.createDataFrame([], feeds.ALERT_SCHEMA)
+    return spark.read.schema(feeds.ALERT_SCHEMA).parquet(alerts).select(*feeds.ALERT_SCHEMA.fieldNames())
