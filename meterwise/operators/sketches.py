@@ -1,8 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
-``approx_distinct_by`` uses Spark's HyperLogLog++ at 0.5% relative standard error, then
-recounts exactly the groups whose estimate is small, so small groups are exact and the
-exact pass only reads their (few) rows.
+``approx_distinct_by`` builds a mergeable HyperLogLog sketch per group (Spark's
+``hll_sketch_agg``, 2^16 registers, about 0.4% relative standard error; the sketch is one
+binary value per group, so partial aggregation stays cheap), then recounts exactly the
+groups whose estimate is small, so small groups are exact and the exact pass only reads
+their (few) rows.
 
 ``heavy_hitters`` is a mergeable Misra–Gries summary: each task keeps at most ``k``
 counters over its rows (vectorised per Arrow batch), so any key with more than N/(k+1)
@@ -19,17 +21,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_RSD = 0.005
+HLL_LG_K = 16
 EXACT_BELOW = 2000
 
 
 def approx_distinct_by(df: DataFrame, group_col: Column | str, value_col: str, out_col: str,
-                       rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+                       lg_k: int = HLL_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per group: row count and an estimate of distinct ``value_col``, exact for small groups."""
     g = F.col(group_col) if isinstance(group_col, str) else group_col
     keyed = df.select(g.alias("_g"), F.col(value_col).alias("_v"))
     est = keyed.groupBy("_g").agg(F.count(F.lit(1)).alias("records"),
-                                  F.approx_count_distinct("_v", rsd).alias("_est"))
+                                  F.hll_sketch_estimate(F.hll_sketch_agg("_v", lg_k)).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select("_g")
     exact = (keyed.join(F.broadcast(small), "_g", "left_semi")  # only groups under the threshold
              .groupBy("_g").agg(F.count_distinct("_v").alias("_exact")))
