@@ -21,6 +21,7 @@ JOBS = {
     "revenue_reconciliation": reconciliation.revenue_reconciliation,
     "reconciliation_month_upsert": reconciliation.reconciliation_month_upsert,
     "detection_scorecard": assurance.detection_scorecard,
+    "control_test_scorecard": assurance.control_test_scorecard,
     "leakage_by_region_month": assurance.leakage_by_region_month,
     "ledger_impact_by_month": assurance.ledger_impact_by_month,
     "plan_downgrade_signal": assurance.plan_downgrade_signal,

@@ -71,6 +71,20 @@ def detection_scorecard(spark: SparkSession, data_dir: str, tolerance: Decimal =
     return score_detection(classified, raw.ledger)
 
 
+def control_test_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
+                           tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+    """Control test end to end: plant faults into a fresh bill run, reconcile the faulted bills,
+    and score each category against the planted ledger (what the detectors catch and miss)."""
+    from .billing import plant_faults, run_bills
+    raw = RawTables(spark, data_dir)
+    final, ledger = plant_faults(run_bills(spark, data_dir), raw.customers, raw.tariffs, seed)
+    base = job_dir(spark, "control_test_scorecard", out_dir, data_dir)
+    final = publish_table(final, f"{base}/fact_billing")
+    ledger = publish_table(ledger, f"{base}/anomaly_ledger")
+    classified = reconcile(rated_usage(raw.usage, raw.tariffs), final, tolerance)
+    return score_detection(classified, ledger)
+
+
 def ledger_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planted-fault impact per month and fault type."""
     ledger = RawTables(spark, data_dir).ledger
@@ -336,7 +350,7 @@ def customer_revenue_summary(spark: SparkSession, data_dir: str, tolerance: Deci
 
 
 __all__ = [
-    "detection_scorecard", "ledger_impact_by_month", "leakage_by_region_month", "plan_downgrade_signal",
+    "control_test_scorecard", "detection_scorecard", "ledger_impact_by_month", "leakage_by_region_month", "plan_downgrade_signal",
     "downgrade_before_churn", "mom_revenue_drop", "monthly_revenue_by_charge_type", "unbilled_rental_months",
     "unbilled_customer_months", "billing_without_usage", "duplicate_bill_lines", "usage_cdr_duplicates",
     "rental_rate_mismatch", "bill_line_exceptions", "usage_quarantine", "customer_revenue_summary", "MONEY",
