@@ -15,6 +15,11 @@ from .conftest import same_rows
 CHECKED = sorted(check_sql())
 
 
+def job(name):
+    """The job a statement checks; gates that stop a run are checked through their report form."""
+    return JOBS.get(f"{name}_report", JOBS[name])
+
+
 def duck(folder: str):
     con = duckdb.connect()
     for t in RAW_TABLES:
@@ -24,7 +29,7 @@ def duck(folder: str):
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_matches_check_sql_small(spark, small_dir, name):
-    got = JOBS[name](spark, small_dir).collect()
+    got = job(name)(spark, small_dir).collect()
     want = duck(small_dir).execute(check_sql()[name]).fetchall()
     assert same_rows(got, want)
 
@@ -34,7 +39,7 @@ ODD_CHECKED = CHECKED
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
 def test_matches_check_sql_odd(spark, odd_dir, name):
-    got = JOBS[name](spark, odd_dir).collect()
+    got = job(name)(spark, odd_dir).collect()
     want = duck(odd_dir).execute(check_sql()[name]).fetchall()
     assert same_rows(got, want)
 
