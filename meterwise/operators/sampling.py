@@ -5,8 +5,8 @@ smallest ``(hash, content)``. Ranking every row would sort the whole input, so r
 first counted per hash bucket (the top 16 bits; at most 65,536 counts) to find the bucket
 where the ``k``-th row falls, and only rows up to that bucket are ranked. Every row has
 the same chance, and the draw depends only on the content and the seed, never on the
-partitioning or the row order. Exact copies have equal content, so whichever copy is
-taken, the sample is the same set of rows.
+partitioning or the row order. Exact copies have equal content and are ranked as one run,
+so a run that straddles the cut contributes just the copies needed.
 """
 
 from __future__ import annotations
@@ -44,5 +44,5 @@ def exact_size_sample(df: DataFrame, rate: float | Decimal, seed: int, columns:
         return df.limit(0)
     cutoff = cum.where(F.col("_cum") >= k).agg(F.min("_b")).first()[0]
     candidates = hashed.where(F.col("_b") <= F.lit(cutoff))
-    ranked = sequential_ids(candidates, ["_h", *columns], id_col="_rank")
-    return ranked.where(F.col("_rank") <= k).select(*df.columns)
+    ranked = sequential_ids(candidates, ["_h", *columns], id_col="_rank", max_id=k)
+    return ranked.select(*df.columns)

@@ -7,12 +7,15 @@ stays balanced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import month_start
 from .tariffs import rate_usage
 
+ROLL_MONEY = T.DecimalType(32, 2)
+
 
 def rated_usage(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
     return rate_usage(usage, tariffs)
@@ -36,3 +39,15 @@ def daily_charges(rated: DataFrame, customers: DataFrame | None = None) -> DataF
         known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
         daily = daily.join(known, "customer_id", "left_semi")
     return daily
+
+
+def rolling_by_rows(daily: DataFrame, rows: int = 90, col: str = "rolling_90d_charge") -> DataFrame:
+    """Sum of the daily charge over this usage day and the ``rows - 1`` usage days before it."""
+    w = Window.partitionBy("customer_id").orderBy("usage_date").rowsBetween(-(rows - 1), 0)
+    return daily.withColumn(col, F.sum("daily_charge").over(w).cast(ROLL_MONEY))
+
+
+def rolling_by_days(daily: DataFrame, days: int = 90, col: str = "rolling_90d_charge") -> DataFrame:
+    """Sum of the daily charge over the ``days`` calendar days ending on this day."""
+    w = Window.partitionBy("customer_id").orderBy(F.unix_date("usage_date")).rangeBetween(-(days - 1), 0)
+    return daily.withColumn(col, F.sum("daily_charge").over(w).cast(ROLL_MONEY))

@@ -37,9 +37,10 @@ CATEGORIES = ("OVER_BILLING_DUPLICATE", "UNBILLED_USAGE_LEAKAGE", "CLEAN", "RATI
 RECON_COLUMNS = ["customer_id", "m", "expected_amt", "billed_amt", "gap", "dup_lines", "leakage_category"]
 
 
-def billed_usage_by_month(billing: DataFrame) -> DataFrame:
-    """USAGE lines per customer-month: amount billed and lines beyond the distinct fingerprints."""
-    lines = billing.where(is_code("charge_type", "USAGE"))
+def billed_usage_by_month(billing: DataFrame, charge_type: str | None = "USAGE") -> DataFrame:
+    """Bill lines of ``charge_type`` (all lines when None) per customer-month: amount billed and
+    lines beyond the distinct fingerprints."""
+    lines = billing.where(is_code("charge_type", charge_type)) if charge_type else billing
     return (lines.groupBy("customer_id", month_start("bill_month").alias("m"))
             .agg(F.sum("billed_amount").alias("billed_amt"),
                  (F.count(F.lit(1)) - F.count_distinct("bill_line_hash")).alias("dup_lines")))
@@ -55,13 +56,20 @@ def classify(gap: str = "gap", dup_lines: str = "dup_lines", tolerance: Decimal
     ], "RATING_VARIANCE")
 
 
-def reconcile(rated: DataFrame, billing: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
-    """Classified customer-months: expected, billed, gap and duplicate lines."""
+def reconcile(rated: DataFrame, billing: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE,
+              charge_type: str | None = "USAGE", missing_as_zero: bool = True, how: str = "left") -> DataFrame:
+    """Classified customer-months: expected, billed, gap and duplicate lines.
+
+    ``charge_type=None`` compares usage with every bill line, ``missing_as_zero=False``
+    leaves a month without bill lines with a null billed amount (so it reads as rating
+    variance), and ``how="full"`` also keeps billed months that had no usage.
+    """
     expected = monthly_expected(rated)
-    billed = billed_usage_by_month(billing)
-    joined = expected.join(billed, ["customer_id", "m"], "left")
+    billed = billed_usage_by_month(billing, charge_type)
+    joined = expected.join(billed, ["customer_id", "m"], how)
+    billed_amt = F.coalesce(F.col("billed_amt"), F.lit(Decimal("0.00"))) if missing_as_zero else F.col("billed_amt")
     out = (joined
-           .withColumn("billed_amt", F.coalesce(F.col("billed_amt"), F.lit(Decimal("0.00"))).cast(SUM_MONEY))
+           .withColumn("billed_amt", billed_amt.cast(SUM_MONEY))
            .withColumn("expected_amt", F.col("expected_amt").cast(SUM_MONEY))
            .withColumn("dup_lines", F.coalesce(F.col("dup_lines"), F.lit(0)).cast("long"))
            .withColumn("gap", (F.col("billed_amt") - F.col("expected_amt")).cast(T.DecimalType(23, 2))))

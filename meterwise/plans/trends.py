@@ -15,13 +15,11 @@ from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, in_period, month
 from ..functions.labels import is_code, staged
 from ..operators.calendar import date_dimension
 from ..operators.sketches import approx_distinct_by, heavy_hitters
-from ..operators.usage import daily_charges, rated_usage
+from ..operators.usage import daily_charges, rated_usage, rolling_by_days, rolling_by_rows
 from ..sources.raw import RawTables
 from .assurance import customer_labels
 from .reconciliation import SUM_MONEY
 
-ROLL_MONEY = T.DecimalType(32, 2)
-
 
 def known_daily(raw: RawTables) -> DataFrame:
     return daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers)
@@ -29,18 +27,14 @@ def known_daily(raw: RawTables) -> DataFrame:
 
 def rolling_usage_90_rows(spark: SparkSession, data_dir: str, rows: int = 90) -> DataFrame:
     """Daily charge with a running total over that usage day and the 89 usage days before it."""
-    daily = known_daily(RawTables(spark, data_dir))
-    w = Window.partitionBy("customer_id").orderBy("usage_date").rowsBetween(-(rows - 1), 0)
-    return daily.select("customer_id", "usage_date", "daily_charge",
-                        F.sum("daily_charge").over(w).cast(ROLL_MONEY).alias("rolling_90d_charge"))
+    return rolling_by_rows(known_daily(RawTables(spark, data_dir)), rows).select(
+        "customer_id", "usage_date", "daily_charge", "rolling_90d_charge")
 
 
 def rolling_usage_90_days(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Daily charge with a total over the 90 calendar days ending that day."""
-    daily = known_daily(RawTables(spark, data_dir))
-    w = Window.partitionBy("customer_id").orderBy(F.unix_date("usage_date")).rangeBetween(-(days - 1), 0)
-    return daily.select("customer_id", "usage_date", "daily_charge",
-                        F.sum("daily_charge").over(w).cast(ROLL_MONEY).alias("rolling_90d_charge"))
+    return rolling_by_days(known_daily(RawTables(spark, data_dir)), days).select(
+        "customer_id", "usage_date", "daily_charge", "rolling_90d_charge")
 
 
 def daily_usage_trend(spark: SparkSession, data_dir: str, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:

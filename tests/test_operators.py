@@ -99,3 +99,22 @@ def test_approx_distinct_exact_when_small(spark):
         if c is not None:
             months[m][1].add(c)
     assert got == {m: (v[0], len(v[1])) for m, v in months.items()}
+
+
+def test_sequential_ids_spread_a_giant_copy_group(spark):
+    rows = [(1, "HOT", dt.date(2022, 1, 1), D("1.00"))] * 2500 + skewed_rows(500)
+    base = spark.createDataFrame(rows, SCHEMA)
+    got = sequential_ids(base, ["day", "customer_id", "id"], chunk=64).collect()
+    assert sorted(r.seq for r in got) == list(range(1, len(rows) + 1))
+    assert Counter(tuple(r[:4]) for r in got) == Counter(rows)
+    capped = sequential_ids(base, ["day", "customer_id", "id"], chunk=64, max_id=1000).collect()
+    assert sorted(r.seq for r in capped) == list(range(1, 1001))
+
+
+def test_exact_sample_with_a_giant_copy_group(spark):
+    rows = [(1, "HOT", dt.date(2022, 1, 1), D("1.00"))] * 2000 + skewed_rows(1000)
+    base = spark.createDataFrame(rows, SCHEMA)
+    got = exact_size_sample(base, D("0.4"), seed=3).collect()
+    assert len(got) == sample_size(len(rows), D("0.4"))
+    population = Counter(rows)
+    assert all(population[r] >= c for r, c in Counter(tuple(r) for r in got).items())

@@ -188,3 +188,40 @@ def test_month_alignment_regression(spark):
     checks = {r.check_name: r.passed for r in gate_checks(usage, bills, bills, ledger).collect()}
     assert checks["month_alignment"] is False
     assert checks["ledger_tieout"] is True
+
+
+def test_rolling_rows_and_days(spark):
+    from meterwise.operators.usage import rolling_by_days, rolling_by_rows
+    daily = spark.createDataFrame([("A", d(2022, 1, 1), D("1.00")), ("A", d(2022, 3, 31), D("2.00")),
+                                   ("A", d(2022, 4, 1), D("4.00")), ("A", d(2022, 4, 2), None),
+                                   ("B", d(2022, 4, 1), None)],
+                                  "customer_id string, usage_date date, daily_charge decimal(22,2)")
+    key = lambda df: {(r.customer_id, r.usage_date): r.rolling_90d_charge for r in df.collect()}
+    assert key(rolling_by_rows(daily)) == {("A", d(2022, 1, 1)): D("1.00"), ("A", d(2022, 3, 31)): D("3.00"),
+                                           ("A", d(2022, 4, 1)): D("7.00"), ("A", d(2022, 4, 2)): D("7.00"),
+                                           ("B", d(2022, 4, 1)): None}
+    assert key(rolling_by_rows(daily, 2))[("A", d(2022, 4, 1))] == D("6.00")
+    assert key(rolling_by_days(daily))[("A", d(2022, 4, 1))] == D("6.00")
+    assert key(rolling_by_days(daily))[("A", d(2022, 3, 31))] == D("3.00")
+
+
+def test_mom_drop_example(spark, tmp_path):
+    from meterwise.plans.assurance import mom_revenue_drop
+    rows = [(1, "A", d(2022, 1, 1), "RENTAL", "P", D("100.00"), "h1"), (2, "A", d(2022, 2, 1), "RENTAL", "P", D("70.00"), "h2"),
+            (3, "A", d(2022, 5, 1), "RENTAL", "P", D("48.99"), "h3"), (4, "B", d(2022, 1, 1), "RENTAL", "P", None, "h4"),
+            (5, "B", d(2022, 2, 1), "RENTAL", "P", D("1.00"), "h5")]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, RAW_SCHEMAS["fact_billing"]).write.parquet(f"{folder}/fact_billing")
+    got = [(r.customer_id, r.bill_month, r.mom_delta) for r in mom_revenue_drop(spark, folder).collect()]
+    assert got == [("A", d(2022, 5, 1), D("-21.01"))]
+
+
+def test_literal_reconciliation_options(spark):
+    t = spark.createDataFrame([(1, "P", D("149.00"), 1, D("1"), D("1.0000"), D("1.0000"))], RAW_SCHEMAS["tariff_plans"])
+    usage = rate_usage(usage_rows(spark, [(1, "A", d(2022, 1, 3), "VOICE", D("40.000"), "P"),
+                                          (2, "B", d(2022, 1, 3), "VOICE", D("40.000"), "P")]), t)
+    bills = spark.createDataFrame([(1, "A", d(2022, 1, 1), "RENTAL", "P", D("149.00"), "r"),
+                                   (2, "A", d(2022, 1, 1), "USAGE", "P", D("40.00"), "u")], RAW_SCHEMAS["fact_billing"])
+    literal = {r.customer_id: r.leakage_category
+               for r in reconcile(usage, bills, charge_type=None, missing_as_zero=False).collect()}
+    assert literal == {"A": "RATING_VARIANCE", "B": "RATING_VARIANCE"}
