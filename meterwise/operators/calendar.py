@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,4 +30,4 @@ def period_days(period: BillingPeriod = DEFAULT_PERIOD) -> int:
     return (period.last_day - period.start).days + 1
 
 
-__all__ = ["date_dimension", "period_days", "dt"]
+__all__ = ["date_dimension", "period_days"]

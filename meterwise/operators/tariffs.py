@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.labels import code, first_upper
 from ..sources.schemas import MONEY, RATE
-from .joins import broadcast_if_small
+from .joins import SMALL_TABLE_ROWS, broadcast_if_small
 
 # Included messages per tier; any other tier includes none.
 INCLUDED_SMS_BY_TIER = {"S": 100, "M": 300, "L": 1000}
@@ -42,11 +42,17 @@ def plan_catalog(tariffs: DataFrame) -> DataFrame:
                     "incl_gb", "incl_sms", "per_min_rate", "per_gb_rate", "per_sms_rate"))
 
 
-def tariff_lookup(tariffs: DataFrame) -> DataFrame:
-    """One tariff per plan_id (the lowest plan_key if a plan_id were repeated), so lookups never fan out."""
+def tariff_lookup(tariffs: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """One tariff per plan_id (the lowest plan_key if a plan_id were repeated), so lookups never fan out.
+
+    The catalogue's size is checked on the plain scan (a cheap count with no shuffle);
+    when it is within ``max_rows`` the lookup is hinted for broadcast.
+    """
     w = Window.partitionBy("plan_id").orderBy("plan_key")
-    return (tariffs.where(F.col("plan_id").isNotNull())
-            .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
+    lookup = (tariffs.where(F.col("plan_id").isNotNull())
+              .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
+    small = tariffs.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(lookup) if small else lookup
 
 
 def rate_usage(usage: DataFrame, tariffs: DataFrame, charge_col: str = "expected_charge") -> DataFrame:
@@ -57,8 +63,8 @@ def rate_usage(usage: DataFrame, tariffs: DataFrame, charge_col: str = "expected
     units × rate rounded half-even to cents, and null when the plan is unknown or a
     factor is missing. No allowance is deducted.
     """
-    t = broadcast_if_small(tariff_lookup(tariffs).select(
-        F.col("plan_id").alias("_t_plan"), F.col("per_min_rate").alias("_t_min"), F.col("per_gb_rate").alias("_t_gb")))
+    t = tariff_lookup(tariffs).select(
+        F.col("plan_id").alias("_t_plan"), F.col("per_min_rate").alias("_t_min"), F.col("per_gb_rate").alias("_t_gb"))
     kind = code("event_type")
     rate = (F.when(kind == "VOICE", F.col("_t_min"))
             .when(kind == "DATA", F.col("_t_gb"))

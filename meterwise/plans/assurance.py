@@ -18,11 +18,10 @@ from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, in_period, month
 from ..functions.labels import code, first_upper, is_code, staged
 from ..functions.rules import first_match
 from ..operators.customers import active_customer_months, distinct_customers
-from ..operators.joins import broadcast_if_small, lookup_join
+from ..operators.joins import lookup_join
 from ..operators.tariffs import tariff_lookup
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables
-from ..sources.schemas import MONEY
 from ..sources.storage import job_dir, publish_table
 from .reconciliation import DEFAULT_TOLERANCE, SUM_MONEY, reconcile
 
@@ -115,7 +114,7 @@ def rental_months(billing: DataFrame, tariffs: DataFrame) -> DataFrame:
 
     Lines count when charge_type is RENTAL (trimmed, any case) and plan_id names a tariff.
     """
-    plans = broadcast_if_small(tariff_lookup(tariffs).select("plan_id", F.col("monthly_rental").alias("list_rental")))
+    plans = tariff_lookup(tariffs).select("plan_id", F.col("monthly_rental").alias("list_rental"))
     lines = (one_line_per_bill(billing.where(is_code("charge_type", "RENTAL")))
              .join(plans, "plan_id", "inner"))
     return (lines.groupBy("customer_id", month_start("bill_month").alias("bill_month"))
@@ -194,8 +193,8 @@ def unbilled_rental_months(spark: SparkSession, data_dir: str, period: BillingPe
     active = active_customer_months(distinct_customers(raw.customers), period, keep=("base_plan_id",))
     rentals = (raw.billing.where(is_code("charge_type", "RENTAL"))
                .select("customer_id", month_start("bill_month").alias("month_start")).distinct())
-    plans = broadcast_if_small(tariff_lookup(raw.tariffs).select(F.col("plan_id").alias("base_plan_id"),
-                                                                 F.col("monthly_rental").alias("expected_rental")))
+    plans = tariff_lookup(raw.tariffs).select(F.col("plan_id").alias("base_plan_id"),
+                                              F.col("monthly_rental").alias("expected_rental"))
     return (active.join(rentals, ["customer_id", "month_start"], "left_anti")
             .join(plans, "base_plan_id", "left")
             .select("customer_id", "month_start", "base_plan_id", "expected_rental"))
@@ -248,7 +247,7 @@ def usage_cdr_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_rate_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rental lines charged at an amount other than the full rental of the plan they name."""
     raw = RawTables(spark, data_dir)
-    plans = broadcast_if_small(tariff_lookup(raw.tariffs).select("plan_id", F.col("monthly_rental").alias("list_rental")))
+    plans = tariff_lookup(raw.tariffs).select("plan_id", F.col("monthly_rental").alias("list_rental"))
     lines = one_line_per_bill(raw.billing.where(is_code("charge_type", "RENTAL"))).join(plans, "plan_id", "left")
     bad = F.col("list_rental").isNull() | F.col("billed_amount").isNull() | (F.col("billed_amount") != F.col("list_rental"))
     return (lines.where(bad)
@@ -263,7 +262,7 @@ CHARGE_TYPES = ("RENTAL", "USAGE")
 def bill_line_reasons(billing: DataFrame, customers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each distinct bill line with the first reason it cannot be loaded (null when none)."""
     ids = known_customer_ids(customers).withColumn("_known_c", F.lit(True))
-    plans = broadcast_if_small(tariff_lookup(tariffs).select("plan_id").withColumn("_known_p", F.lit(True)))
+    plans = tariff_lookup(tariffs).select("plan_id").withColumn("_known_p", F.lit(True))
     lines = one_line_per_bill(billing).join(ids, "customer_id", "left").join(plans, "plan_id", "left")
     reason = first_match([
         (F.col("_known_c").isNull(), "UNKNOWN_CUSTOMER"),
@@ -297,7 +296,7 @@ def usage_reasons(usage: DataFrame, customers: DataFrame, tariffs: DataFrame,
     served by a bounded broadcast and the rest by a shuffle join.
     """
     ids = known_customer_ids(customers).withColumn("_known_c", F.lit(True))
-    plans = broadcast_if_small(tariff_lookup(tariffs).select("plan_id").withColumn("_known_p", F.lit(True)))
+    plans = tariff_lookup(tariffs).select("plan_id").withColumn("_known_p", F.lit(True))
     marked = lookup_join(usage, ids, "customer_id", "left").join(plans, "plan_id", "left")
     reason = first_match([
         (F.col("_known_c").isNull(), "UNKNOWN_CUSTOMER"),
@@ -353,5 +352,5 @@ __all__ = [
     "control_test_scorecard", "detection_scorecard", "ledger_impact_by_month", "leakage_by_region_month", "plan_downgrade_signal",
     "downgrade_before_churn", "mom_revenue_drop", "monthly_revenue_by_charge_type", "unbilled_rental_months",
     "unbilled_customer_months", "billing_without_usage", "duplicate_bill_lines", "usage_cdr_duplicates",
-    "rental_rate_mismatch", "bill_line_exceptions", "usage_quarantine", "customer_revenue_summary", "MONEY",
+    "rental_rate_mismatch", "bill_line_exceptions", "usage_quarantine", "customer_revenue_summary",
 ]

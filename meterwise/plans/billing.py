@@ -27,7 +27,7 @@ from ..functions.labels import is_code
 from ..operators.customers import distinct_customers
 from ..operators.ids import sequential_ids
 from ..operators.joins import broadcast_if_small
-from ..operators.sampling import exact_size_sample, sample_size
+from ..operators.sampling import exact_size_sample
 from ..operators.tariffs import message_rate, next_cheaper_plan, tariff_lookup
 from ..operators.usage import monthly_expected, rated_usage
 from ..sources.raw import RawTables
@@ -51,8 +51,8 @@ DOWNGRADE_RATE = Decimal("0.6")
 
 def clean_billing(monthly: DataFrame, customers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Bill lines for each customer-month in ``monthly`` (customer_id, m, expected_amt)."""
-    plans = broadcast_if_small(tariff_lookup(tariffs).select(F.col("plan_id").alias("_plan"),
-                                                             F.col("monthly_rental").alias("_rental")))
+    plans = tariff_lookup(tariffs).select(F.col("plan_id").alias("_plan"),
+                                                             F.col("monthly_rental").alias("_rental"))
     base = (distinct_customers(customers).select("customer_id", "base_plan_id")
             .where(F.col("customer_id").isNotNull()))
     months = monthly.join(base, "customer_id", "left").join(plans, F.col("base_plan_id") == F.col("_plan"), "left")
@@ -285,4 +285,4 @@ def billing_gate_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 __all__ = ["bill_run", "billing_gate_report", "bill_line_fingerprint", "number_usage", "exact_usage_line_sample", "fault_injection",
-           "billing_gate", "plant_faults", "clean_billing", "sample_size"]
+           "billing_gate", "plant_faults", "clean_billing"]

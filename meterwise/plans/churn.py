@@ -12,14 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, month_index, month_start
 from ..functions.labels import staged
 from ..models import churn_model as cm
 from ..operators.calendar import date_dimension
 from ..operators.customers import distinct_customers, tenure_expr
-from ..operators.joins import broadcast_if_small
 from ..operators.tariffs import plan_catalog, tariff_lookup
 from ..operators.usage import daily_charges, rated_usage
 from ..sources.raw import RawTables
@@ -40,12 +38,10 @@ def staged_customers(customers: DataFrame, period: BillingPeriod = DEFAULT_PERIO
                     "churn_date", "complaint_count"))
 
 
-def latest_usage_day(daily: DataFrame) -> dt.date | None:
-    return daily.agg(F.max("usage_date")).first()[0]
-
-
-def usage_stats(daily: DataFrame, as_of: dt.date | None) -> DataFrame:
-    split = F.add_months(F.lit(as_of), -3) if as_of else F.lit(None).cast("date")
+def usage_stats(daily: DataFrame, anchor: DataFrame) -> DataFrame:
+    """Per-customer daily-charge statistics; ``anchor`` is a one-row frame holding ``as_of``."""
+    daily = daily.crossJoin(F.broadcast(anchor))
+    split = F.add_months(F.col("as_of"), -3)
     charge = F.col("daily_charge").cast("double")
     recent = F.when(F.col("usage_date") >= split, charge)
     earlier = F.when(F.col("usage_date") < split, charge)
@@ -58,7 +54,7 @@ def usage_stats(daily: DataFrame, as_of: dt.date | None) -> DataFrame:
 def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame, spark: SparkSession,
                   period: BillingPeriod) -> DataFrame:
     """Statistics over bill lines that match the customer, plan and date dimensions."""
-    plans = broadcast_if_small(tariff_lookup(tariffs).select("plan_id"))
+    plans = tariff_lookup(tariffs).select("plan_id")
     dates = F.broadcast(date_dimension(spark, period).select(F.col("date").alias("bill_month")))
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     lines = (billing.join(plans, "plan_id", "left_semi").join(dates, "bill_month", "left_semi")
@@ -72,27 +68,39 @@ def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame,
         F.sum(F.when(kind == "Rental", F.col("billed_amount")).otherwise(zero)).alias("total_rental"))
 
 
+def usage_anchor(daily: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """One row with the recent/earlier split day: ``as_of`` if given, else the latest usage day.
+
+    Kept inside the plan (a one-row aggregate broadcast to the statistics), so the daily
+    aggregation is shuffled once and reused rather than run again by a separate action.
+    """
+    if as_of is not None:
+        return daily.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
+    return daily.agg(F.max("usage_date").alias("as_of"))
+
+
 def churn_features(spark: SparkSession, raw: RawTables, as_of: dt.date | None = None,
                    subset: DataFrame | None = None, period: BillingPeriod = DEFAULT_PERIOD,
-                   keep_id: bool = False) -> tuple[DataFrame, dt.date | None]:
-    """The 22-column feature table (plus customer_id when ``keep_id``) and the anchor day used.
+                   keep_id: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The 22-column feature table (plus customer_id, base plan, signup date and the anchor
+    day ``as_of`` when ``keep_id``) and the one-row anchor frame.
 
     ``subset`` (customer_key, customer_id, …) restricts the rows; facts are then semi-joined
-    to those subscribers before aggregating, so a small cohort reads little.
+    to those subscribers before aggregating, so a small cohort reads little. The anchor is
+    always taken over all known subscribers' usage.
     """
     customers = staged_customers(raw.customers, period)
     if subset is not None:
         customers = subset
     daily_all = daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers)
-    if as_of is None:
-        as_of = latest_usage_day(daily_all)
+    anchor = usage_anchor(daily_all, as_of)
     ids = customers.select("customer_id").distinct()
     daily = daily_all.join(ids, "customer_id", "left_semi") if subset is not None else daily_all
     billing = raw.billing.join(ids, "customer_id", "left_semi") if subset is not None else raw.billing
-    ustats = usage_stats(daily, as_of)
+    ustats = usage_stats(daily, anchor)
     bstats = billing_stats(billing, raw.customers, raw.tariffs, spark, period)
-    cat = broadcast_if_small(plan_catalog(tariff_lookup(raw.tariffs)).select(
-        F.col("plan_id").alias("base_plan_id"), F.col("tier").alias("plan_tier"), "plan_type", "monthly_rental"))
+    cat = plan_catalog(tariff_lookup(raw.tariffs)).select(
+        F.col("plan_id").alias("base_plan_id"), F.col("tier").alias("plan_tier"), "plan_type", "monthly_rental")
     joined = (customers.join(cat, "base_plan_id", "left").join(ustats, "customer_id", "left")
               .join(bstats, "customer_id", "left"))
     z = F.lit(0.0)
@@ -117,8 +125,9 @@ def churn_features(spark: SparkSession, raw: RawTables, as_of: dt.date | None =
         .alias("overage_ratio"),
     ]
     if keep_id:
-        cols = cols + ["customer_id", "base_plan_id", "signup_date"]
-    return joined.select(*cols), as_of
+        joined = joined.crossJoin(F.broadcast(anchor))
+        cols = cols + ["customer_id", "base_plan_id", "signup_date", "as_of"]
+    return joined.select(*cols), anchor
 
 
 def churn_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -176,8 +185,8 @@ def monthly_churn_rate(spark: SparkSession, data_dir: str, period: BillingPeriod
 def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of subscribers who churned, per plan type and tier of their base plan."""
     raw = RawTables(spark, data_dir)
-    cat = broadcast_if_small(plan_catalog(tariff_lookup(raw.tariffs)).select(
-        F.col("plan_id").alias("base_plan_id"), "plan_type", "tier"))
+    cat = plan_catalog(tariff_lookup(raw.tariffs)).select(
+        F.col("plan_id").alias("base_plan_id"), "plan_type", "tier")
     c = distinct_customers(raw.customers).join(cat, "base_plan_id", "left")
     return (c.groupBy("plan_type", "tier")
             .agg(F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("churn_flag") == F.lit(True), 1)).alias("churned"))
@@ -262,4 +271,4 @@ def churn_model_tuning(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 __all__ = ["churn_feature_table", "signup_cohort_retention", "monthly_churn_rate", "churn_rate_by_plan",
            "complaint_churn_profile", "silent_active_months", "churn_model_training", "churn_scoring",
-           "churn_feature_importance", "churn_top_risks", "churn_model_tuning", "FEATURE_COLUMNS", "T"]
+           "churn_feature_importance", "churn_top_risks", "churn_model_tuning", "FEATURE_COLUMNS"]

@@ -26,7 +26,7 @@ from ..operators.joins import broadcast_if_small, lookup_join
 from ..operators.tariffs import plan_catalog
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables, read_raw
-from ..sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from ..sources.schemas import RAW_TABLES
 from ..sources.storage import job_dir, publish_table
 
 
@@ -197,4 +197,4 @@ def enforce_load_validation(report: DataFrame) -> DataFrame:
 
 
 __all__ = ["raw_load", "data_quality_profile", "star_schema_build", "load_validation_report",
-           "enforce_load_validation", "RAW_SCHEMAS"]
+           "enforce_load_validation"]
