@@ -19,7 +19,7 @@ billed AS (
 ),
 recon0 AS (
     SELECT e.customer_id, e.m, CAST(e.expected_amt AS DECIMAL(22, 2)) AS expected_amt,
-           CAST(coalesce(b.billed_amt, 0) AS DECIMAL(22, 2)) AS billed_amt,
+           CAST(CASE WHEN b.customer_id IS NULL THEN 0 ELSE b.billed_amt END AS DECIMAL(22, 2)) AS billed_amt,
            CAST(coalesce(b.dup_lines, 0) AS BIGINT) AS dup_lines
     FROM expected e LEFT JOIN billed b ON e.customer_id = b.customer_id AND e.m = b.m
 ),

@@ -42,7 +42,7 @@ def billed_usage_by_month(billing: DataFrame, charge_type: str | None = "USAGE")
     lines beyond the distinct fingerprints."""
     lines = billing.where(is_code("charge_type", charge_type)) if charge_type else billing
     return (lines.groupBy("customer_id", month_start("bill_month").alias("m"))
-            .agg(F.sum("billed_amount").alias("billed_amt"),
+            .agg(F.sum("billed_amount").alias("billed_amt"), F.count(F.lit(1)).alias("_lines"),
                  (F.count(F.lit(1)) - F.count_distinct("bill_line_hash")).alias("dup_lines")))
 
 
@@ -67,7 +67,10 @@ def reconcile(rated: DataFrame, billing: DataFrame, tolerance: Decimal = DEFAULT
     expected = monthly_expected(rated)
     billed = billed_usage_by_month(billing, charge_type)
     joined = expected.join(billed, ["customer_id", "m"], how)
-    billed_amt = F.coalesce(F.col("billed_amt"), F.lit(Decimal("0.00"))) if missing_as_zero else F.col("billed_amt")
+    # A month without any such line counts as billed 0.00; lines whose amounts are all null keep a null sum.
+    no_lines = F.col("_lines").isNull()
+    billed_amt = (F.when(no_lines, F.lit(Decimal("0.00"))).otherwise(F.col("billed_amt")) if missing_as_zero
+                  else F.col("billed_amt"))
     out = (joined
            .withColumn("billed_amt", billed_amt.cast(SUM_MONEY))
            .withColumn("expected_amt", F.col("expected_amt").cast(SUM_MONEY))

@@ -225,3 +225,12 @@ def test_literal_reconciliation_options(spark):
     literal = {r.customer_id: r.leakage_category
                for r in reconcile(usage, bills, charge_type=None, missing_as_zero=False).collect()}
     assert literal == {"A": "RATING_VARIANCE", "B": "RATING_VARIANCE"}
+
+
+def test_usage_lines_with_only_null_amounts_keep_a_null_bill(spark):
+    t = spark.createDataFrame([(1, "P", D("149.00"), 1, D("1"), D("1.0000"), D("1.0000"))], RAW_SCHEMAS["tariff_plans"])
+    usage = rate_usage(usage_rows(spark, [(1, "A", d(2022, 1, 3), "VOICE", D("40.000"), "P"),
+                                          (2, "B", d(2022, 1, 3), "VOICE", D("40.000"), "P")]), t)
+    bills = spark.createDataFrame([(1, "A", d(2022, 1, 1), "USAGE", "P", None, "u")], RAW_SCHEMAS["fact_billing"])
+    got = {r.customer_id: (r.billed_amt, r.leakage_category) for r in reconcile(usage, bills).collect()}
+    assert got == {"A": (None, "RATING_VARIANCE"), "B": (D("0.00"), "UNBILLED_USAGE_LEAKAGE")}
