@@ -8,6 +8,7 @@ only the partitions present in the new data, so a rerun converges to the same re
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current is None:
         if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+            # Local mode runs every executor in this process, so a folder of this machine is shared.
+            configured = tempfile.mkdtemp(prefix="meterwise-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return (configured or current).rstrip("/")
