@@ -80,6 +80,7 @@ JOBS = {
     "quarterly_revenue_by_region": trends.quarterly_revenue_by_region,
     "daily_charge_outliers": trends.daily_charge_outliers,
     "top_customers_by_revenue": trends.top_customers_by_revenue,
+    "fleet_usage_profile": trends.fleet_usage_profile,
     "approx_active_customers_by_month": trends.approx_active_customers_by_month,
     "approx_daily_charge_quantiles": trends.approx_daily_charge_quantiles,
     "approx_top_usage_customers": trends.approx_top_usage_customers,

@@ -158,3 +158,31 @@ def approx_top_usage_customers(spark: SparkSession, data_dir: str, top: int = 20
     hh = heavy_hitters(usage, "customer_id", k)
     return (hh.orderBy(F.col("estimated_count").desc(), F.col("customer_id").asc()).limit(top)
             .select("customer_id", F.col("estimated_count").cast("long").alias("estimated_records")))
+
+
+def fleet_usage_profile(spark: SparkSession, data_dir: str, min_share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Daily usage of accounts holding at least ``min_share`` of all usage records (machine-to-machine
+    fleets and other heavy accounts), with their share of each day's records.
+
+    Candidates come from the heavy-hitter summary (which never misses an account above
+    N/(k+1) records); their exact counts are then confirmed with a semi-join against at most
+    1/(share) candidate ids, so the heavy set is exact and the broadcast is bounded.
+    """
+    raw = RawTables(spark, data_dir)
+    usage = raw.usage
+    total = usage.count()
+    if total == 0:
+        return spark.createDataFrame([], "customer_id string, usage_date date, records long, charge decimal(22,2), day_share double")
+    slack = total / (k + 1)
+    candidates = (heavy_hitters(usage, "customer_id", k)
+                  .where(F.col("estimated_count") >= F.lit(min_share * total - slack)).select("customer_id"))
+    exact = (usage.join(F.broadcast(candidates), "customer_id", "left_semi").groupBy("customer_id")
+             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(min_share * total)).select("customer_id"))
+    heavy = F.broadcast(exact)
+    rated = rated_usage(usage.join(heavy, "customer_id", "left_semi"), raw.tariffs)
+    daily = rated.groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("records"),
+                                                           F.sum("expected_charge").cast(SUM_MONEY).alias("charge"))
+    per_day = usage.groupBy("usage_date").agg(F.count(F.lit(1)).alias("_day"))
+    return daily.join(per_day, "usage_date").select(
+        "customer_id", "usage_date", "records", "charge",
+        (F.col("records").cast("double") / F.col("_day").cast("double")).alias("day_share"))
