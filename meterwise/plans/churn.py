@@ -18,6 +18,7 @@ from ..functions.labels import staged
 from ..models import churn_model as cm
 from ..operators.calendar import date_dimension
 from ..operators.customers import distinct_customers, tenure_expr
+from ..operators.joins import lookup_join
 from ..operators.tariffs import plan_catalog, tariff_lookup
 from ..operators.usage import daily_charges, rated_usage
 from ..sources.raw import RawTables
@@ -95,8 +96,13 @@ def churn_features(spark: SparkSession, raw: RawTables, as_of: dt.date | None =
     daily_all = daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers)
     anchor = usage_anchor(daily_all, as_of)
     ids = customers.select("customer_id").distinct()
-    daily = daily_all.join(ids, "customer_id", "left_semi") if subset is not None else daily_all
-    billing = raw.billing.join(ids, "customer_id", "left_semi") if subset is not None else raw.billing
+    if subset is not None:
+        # Restrict raw usage to the subset before rating and aggregating; hot ids take a bounded broadcast.
+        usage = lookup_join(raw.usage, ids, "customer_id", "left_semi")
+        daily = daily_charges(rated_usage(usage, raw.tariffs), raw.customers)
+        billing = raw.billing.join(ids, "customer_id", "left_semi")
+    else:
+        daily, billing = daily_all, raw.billing
     ustats = usage_stats(daily, anchor)
     bstats = billing_stats(billing, raw.customers, raw.tariffs, spark, period)
     cat = plan_catalog(tariff_lookup(raw.tariffs)).select(

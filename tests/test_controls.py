@@ -51,3 +51,16 @@ def test_duplicates_keep_the_fingerprint_and_downgrades_are_cheaper(planted):
     assert copies.where("count < 2").count() == 0
     assert ledger.where("anomaly_type = 'PRE_CHURN_DOWNGRADE' and amount_impact >= 0").count() == 0
     assert final.agg(F.max("bill_id")).first()[0] == final.count()
+
+
+def test_exact_usage_line_sample_on_real_bills(spark, data_root):
+    from meterwise.plans.billing import exact_usage_line_sample
+    folder = f"{data_root}/sf0.01"
+    bills = RawTables(spark, folder).billing
+    n = bills.where(F.upper(F.trim("charge_type")) == "USAGE").count()
+    first = exact_usage_line_sample(spark, folder, seed=11)
+    rows = sorted(map(tuple, first.collect()), key=str)
+    assert len(rows) == sample_size(n, D("0.015"))
+    again = sorted(map(tuple, exact_usage_line_sample(spark, folder, seed=11).collect()), key=str)
+    assert rows == again
+    assert first.join(bills, first.columns, "left_anti").count() == 0
