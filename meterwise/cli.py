@@ -34,6 +34,7 @@ JOBS = {
     "duplicate_bill_lines": assurance.duplicate_bill_lines,
     "usage_cdr_duplicates": assurance.usage_cdr_duplicates,
     "rental_rate_mismatch": assurance.rental_rate_mismatch,
+    "plan_mismatch_usage": assurance.plan_mismatch_usage,
     "bill_line_exceptions": assurance.bill_line_exceptions,
     "usage_quarantine": assurance.usage_quarantine,
     "customer_revenue_summary": assurance.customer_revenue_summary,

@@ -19,7 +19,7 @@ from ..functions.labels import code, first_upper, is_code, staged
 from ..functions.rules import first_match
 from ..operators.customers import active_customer_months, distinct_customers
 from ..operators.joins import lookup_join
-from ..operators.tariffs import tariff_lookup
+from ..operators.tariffs import rate_usage, tariff_lookup
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables
 from ..sources.storage import job_dir, publish_table
@@ -318,6 +318,22 @@ def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
                          f"{base}/usage_quarantine")
 
 
+def plan_mismatch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage of known subscribers reported under a plan other than their base plan, per customer-month,
+    rated both at the reported plan and at the base plan (a switch or provisioning error that
+    mis-rates usage without showing in usage-versus-bill totals)."""
+    raw = RawTables(spark, data_dir)
+    base = distinct_customers(raw.customers).select("customer_id", "base_plan_id").where(F.col("customer_id").isNotNull())
+    usage = lookup_join(raw.usage, base, "customer_id", "inner").where(~F.col("plan_id").eqNullSafe(F.col("base_plan_id")))
+    reported = rate_usage(usage, raw.tariffs, "charge_reported")
+    both = rate_usage(reported.withColumnRenamed("plan_id", "_reported").withColumnRenamed("base_plan_id", "plan_id"),
+                      raw.tariffs, "charge_base").withColumnRenamed("plan_id", "base_plan_id")
+    out = (both.groupBy("customer_id", month_start("usage_date").alias("month_start"), "base_plan_id")
+           .agg(F.count(F.lit(1)).alias("records"), F.sum("charge_reported").alias("charge_reported"),
+                F.sum("charge_base").alias("charge_base")))
+    return out.withColumn("difference", (F.col("charge_reported") - F.col("charge_base")).cast(T.DecimalType(23, 2)))
+
+
 # --- customer view -------------------------------------------------------------------------------------
 
 def customer_revenue_summary(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
@@ -352,5 +368,5 @@ __all__ = [
     "control_test_scorecard", "detection_scorecard", "ledger_impact_by_month", "leakage_by_region_month", "plan_downgrade_signal",
     "downgrade_before_churn", "mom_revenue_drop", "monthly_revenue_by_charge_type", "unbilled_rental_months",
     "unbilled_customer_months", "billing_without_usage", "duplicate_bill_lines", "usage_cdr_duplicates",
-    "rental_rate_mismatch", "bill_line_exceptions", "usage_quarantine", "customer_revenue_summary",
+    "rental_rate_mismatch", "bill_line_exceptions", "plan_mismatch_usage", "usage_quarantine", "customer_revenue_summary",
 ]
