@@ -96,13 +96,18 @@ def churn_features(spark: SparkSession, raw: RawTables, as_of: dt.date | None =
     daily_all = daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers)
     anchor = usage_anchor(daily_all, as_of)
     ids = customers.select("customer_id").distinct()
-    if subset is not None:
-        # Restrict raw usage to the subset before rating and aggregating; hot ids take a bounded broadcast.
-        usage = lookup_join(raw.usage, ids, "customer_id", "left_semi")
-        daily = daily_charges(rated_usage(usage, raw.tariffs), raw.customers)
-        billing = raw.billing.join(ids, "customer_id", "left_semi")
-    else:
+    if subset is None:
         daily, billing = daily_all, raw.billing
+    else:
+        billing = raw.billing.join(ids, "customer_id", "left_semi")
+        if as_of is None:
+            # The anchor already aggregates all usage; reuse that aggregate and keep the subset's days.
+            daily = daily_all.join(ids, "customer_id", "left_semi")
+        else:
+            # With a given anchor, only the subset's usage is read: restrict rows before rating and
+            # aggregating, with hot ids served by a bounded broadcast.
+            usage = lookup_join(raw.usage, ids, "customer_id", "left_semi")
+            daily = daily_charges(rated_usage(usage, raw.tariffs), raw.customers)
     ustats = usage_stats(daily, anchor)
     bstats = billing_stats(billing, raw.customers, raw.tariffs, spark, period)
     cat = plan_catalog(tariff_lookup(raw.tariffs)).select(

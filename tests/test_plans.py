@@ -53,12 +53,13 @@ def test_alert_log_keeps_one_row_per_date(spark, small_dir, scratch):
     assert sorted(r.alert_date for r in rows) == [dt.date(2023, 6, 23), dt.date(2023, 6, 30)]
 
 
-def test_cohort_features_equal_full_features(spark, small_dir):
+@pytest.mark.parametrize("as_of", [dt.date(2023, 5, 15), None])
+def test_cohort_features_equal_full_features(spark, small_dir, as_of):
     from meterwise.plans.churn import churn_features, staged_customers
     from pyspark.sql import functions as F
     raw = RawTables(spark, small_dir)
     cohort = staged_customers(raw.customers).where(F.col("complaint_count") >= 1)
-    sub, _ = churn_features(spark, raw, as_of=dt.date(2023, 5, 15), subset=cohort)
-    full, _ = churn_features(spark, raw, as_of=dt.date(2023, 5, 15))
+    sub, _ = churn_features(spark, raw, as_of=as_of, subset=cohort)
+    full, _ = churn_features(spark, raw, as_of=as_of)
     keys = cohort.select("customer_key")
     assert sorted(map(tuple, sub.collect())) == sorted(map(tuple, full.join(keys, "customer_key", "left_semi").collect()))
