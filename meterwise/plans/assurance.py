@@ -23,7 +23,7 @@ from ..operators.tariffs import rate_usage, tariff_lookup
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables
 from ..sources.storage import job_dir, publish_table
-from .reconciliation import DEFAULT_TOLERANCE, SUM_MONEY, reconcile
+from .reconciliation import DEFAULT_TOLERANCE, SUM_MONEY, reconcile, reconcile_expected
 
 ZERO = Decimal("0.00")
 
@@ -339,13 +339,18 @@ def plan_mismatch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_revenue_summary(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Per subscriber: lifetime usage, billing, reconciliation findings and planted-fault impact."""
     raw = RawTables(spark, data_dir)
-    rated = rated_usage(raw.usage, raw.tariffs)
-    usage = rated.groupBy("customer_id").agg(F.count(F.lit(1)).alias("usage_records"),
-                                             F.sum("expected_charge").alias("expected_total"))
+    # Usage is rated and summed per customer-month once; both the lifetime totals and the
+    # reconciliation are derived from that aggregate.
+    monthly = (rated_usage(raw.usage, raw.tariffs)
+               .groupBy("customer_id", month_start("usage_date").alias("m"))
+               .agg(F.count(F.lit(1)).alias("_records"), F.sum("expected_charge").alias("expected_amt")))
+    usage = monthly.groupBy("customer_id").agg(F.sum("_records").alias("usage_records"),
+                                               F.sum("expected_amt").alias("expected_total"))
     bills = raw.billing.groupBy("customer_id").agg(
         F.sum("billed_amount").alias("billed_total"),
         F.sum(F.when(is_code("charge_type", "USAGE"), F.col("billed_amount"))).alias("usage_billed"))
-    recon = reconcile(rated, raw.billing, tolerance).groupBy("customer_id").agg(
+    expected = monthly.select("customer_id", "m", "expected_amt")
+    recon = reconcile_expected(expected, raw.billing, tolerance).groupBy("customer_id").agg(
         F.count(F.when(F.col("leakage_category") == "UNBILLED_USAGE_LEAKAGE", 1)).alias("leakage_months"),
         F.count(F.when(F.col("leakage_category") == "OVER_BILLING_DUPLICATE", 1)).alias("duplicate_months"))
     ledger = raw.ledger.groupBy("customer_id").agg(F.sum("amount_impact").alias("ledger_impact"))

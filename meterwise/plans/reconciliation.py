@@ -64,7 +64,12 @@ def reconcile(rated: DataFrame, billing: DataFrame, tolerance: Decimal = DEFAULT
     leaves a month without bill lines with a null billed amount (so it reads as rating
     variance), and ``how="full"`` also keeps billed months that had no usage.
     """
-    expected = monthly_expected(rated)
+    return reconcile_expected(monthly_expected(rated), billing, tolerance, charge_type, missing_as_zero, how)
+
+
+def reconcile_expected(expected: DataFrame, billing: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE,
+                       charge_type: str | None = "USAGE", missing_as_zero: bool = True, how: str = "left") -> DataFrame:
+    """``reconcile`` on an expected amount already summed per customer-month (customer_id, m, expected_amt)."""
     billed = billed_usage_by_month(billing, charge_type)
     joined = expected.join(billed, ["customer_id", "m"], how)
     # A month without any such line counts as billed 0.00; lines whose amounts are all null keep a null sum.
