@@ -28,16 +28,19 @@ CHUNK = 1 << 20
 
 def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "seq",
                    start: int | Column = 0, partitions: int | None = None, max_id: int | None = None,
-                   chunk: int = CHUNK) -> DataFrame:
+                   chunk: int = CHUNK, distinct_rows: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1`` … ``start + n`` in ``order``.
 
-    With ``max_id``, only rows whose id is at most ``max_id`` are produced.
+    With ``max_id``, only rows whose id is at most ``max_id`` are produced. Callers whose
+    rows are known to be distinct pass ``distinct_rows=True`` to skip collapsing copies;
+    each row's position in its sorted, checkpointed range partition is then its offset.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     order = list(order)
-    runs = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    runs = df.withColumn("_copies", F.lit(1).cast("long")) if distinct_rows else (
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     ranged = materialize(runs.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     pid = F.spark_partition_id().cast("long")
     tagged = (ranged.withColumn("_pid", pid)
@@ -49,8 +52,9 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "
                            F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
+    before = F.col("_pos") if distinct_rows else F.coalesce(F.sum("_copies").over(inside), F.lit(0))
     firsts = (tagged.join(F.broadcast(offsets), "_pid")
-              .withColumn("_first", start_col + F.col("_off") + F.coalesce(F.sum("_copies").over(inside), F.lit(0)) + 1))
+              .withColumn("_first", start_col + F.col("_off") + before + 1))
     count = F.col("_copies")
     if max_id is not None:
         firsts = firsts.where(F.col("_first") <= F.lit(max_id))

@@ -64,7 +64,9 @@ def clean_billing(monthly: DataFrame, customers: DataFrame, tariffs: DataFrame)
         F.col("base_plan_id").alias("plan_id"), F.col("expected_amt").cast(MONEY).alias("billed_amount"),
         F.lit(1).alias("_kind"))
     lines = rental.unionByName(usage).withColumn("bill_line_hash", line_fingerprint())
-    numbered = sequential_ids(lines, ["_kind", "customer_id", "bill_month"], id_col="bill_id")
+    # Lines are distinct (one per kind and customer-month; all columns break any tie deterministically).
+    numbered = sequential_ids(lines, ["_kind", "customer_id", "bill_month", "plan_id", "billed_amount"],
+                              id_col="bill_id", distinct_rows=True)
     return numbered.select(*BILL_COLUMNS)
 
 

@@ -118,3 +118,11 @@ def test_exact_sample_with_a_giant_copy_group(spark):
     assert len(got) == sample_size(len(rows), D("0.4"))
     population = Counter(rows)
     assert all(population[r] >= c for r, c in Counter(tuple(r) for r in got).items())
+
+
+def test_sequential_ids_fast_path_for_distinct_rows(spark):
+    rows = list({r[0]: r for r in skewed_rows()}.values())
+    base = spark.createDataFrame(rows, SCHEMA)
+    a = {tuple(r[:4]): r.seq for r in sequential_ids(base.repartition(5), ["id"], distinct_rows=True).collect()}
+    b = {tuple(r[:4]): r.seq for r in sequential_ids(base, ["id"]).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, len(rows) + 1))
