@@ -22,7 +22,7 @@ from ..operators.joins import lookup_join
 from ..operators.tariffs import rate_usage, tariff_lookup
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables
-from ..sources.storage import job_dir, publish_table
+from ..sources.storage import job_dir, publish_split, publish_table, read_split
 from .reconciliation import DEFAULT_TOLERANCE, SUM_MONEY, reconcile, reconcile_expected
 
 ZERO = Decimal("0.00")
@@ -278,11 +278,12 @@ def bill_line_exceptions(spark: SparkSession, data_dir: str, out_dir: str | None
     """Quarantine bill lines that cannot be loaded cleanly; pass the rest on to the billing mart."""
     raw = RawTables(spark, data_dir)
     base = job_dir(spark, "bill_line_exceptions", out_dir)
-    checked = bill_line_reasons(raw.billing, raw.customers, raw.tariffs)
-    exceptions = checked.where(F.col("reason").isNotNull()).select(
-        "bill_id", "customer_id", "bill_month", "charge_type", "billed_amount", "reason")
-    publish_table(checked.where(F.col("reason").isNull()).select(*raw.billing.columns), f"{base}/billing_loadable")
-    return publish_table(exceptions, f"{base}/billing_quarantine")
+    checked = bill_line_reasons(raw.billing, raw.customers, raw.tariffs).withColumn(
+        "status", F.when(F.col("reason").isNull(), "loadable").otherwise("quarantine"))
+    # One pass writes both tables: loadable lines (for the billing mart) and the quarantine.
+    folders = publish_split(checked, f"{base}/bill_lines", "status", ("loadable", "quarantine"))
+    like = checked.select("bill_id", "customer_id", "bill_month", "charge_type", "billed_amount", "reason")
+    return read_split(spark, folders["quarantine"], like)
 
 
 USAGE_REASONS = ("UNKNOWN_CUSTOMER", "UNKNOWN_PLAN", "OUT_OF_PERIOD", "BAD_UNITS")
@@ -312,10 +313,12 @@ def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Split usage into clean records and a quarantine with the reason for each record."""
     raw = RawTables(spark, data_dir)
     base = job_dir(spark, "usage_quarantine", out_dir)
-    checked = usage_reasons(raw.usage, raw.customers, raw.tariffs, period)
-    publish_table(checked.where(F.col("reason").isNull()).select(*raw.usage.columns), f"{base}/usage_clean")
-    return publish_table(checked.where(F.col("reason").isNotNull()).select(*raw.usage.columns, "reason"),
-                         f"{base}/usage_quarantine")
+    checked = usage_reasons(raw.usage, raw.customers, raw.tariffs, period).withColumn(
+        "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    # One pass writes both tables: clean usage and the quarantine with reasons.
+    folders = publish_split(checked.select(*raw.usage.columns, "reason", "status"), f"{base}/usage", "status",
+                            ("clean", "quarantine"))
+    return read_split(spark, folders["quarantine"], checked.select(*raw.usage.columns, "reason"))
 
 
 def plan_mismatch_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def publish_split(df: DataFrame, path: str, status: str, values: tuple[str, ...]) -> dict[str, str]:
+    """Write ``df`` once, partitioned by the ``status`` column, and return each value's table folder.
+
+    Splitting rows into several tables this way reads and computes the input a single time.
+    """
+    df.sortWithinPartitions(status).write.mode("overwrite").partitionBy(status).parquet(path)
+    return {v: f"{path}/{status}={v}" for v in values}
+
+
+def read_split(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """Read one table written by ``publish_split``; empty with ``like``'s schema when it has no rows."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(folder).select(*like.columns)

@@ -63,3 +63,14 @@ def test_cohort_features_equal_full_features(spark, small_dir, as_of):
     full, _ = churn_features(spark, raw, as_of=as_of)
     keys = cohort.select("customer_key")
     assert sorted(map(tuple, sub.collect())) == sorted(map(tuple, full.join(keys, "customer_key", "left_semi").collect()))
+
+
+def test_clean_and_quarantined_usage_are_exactly_the_input(spark, odd_dir, scratch):
+    from collections import Counter
+
+    from meterwise.plans.assurance import usage_quarantine
+    usage_quarantine(spark, odd_dir, out_dir=scratch)
+    raw = RawTables(spark, odd_dir).usage
+    clean = spark.read.schema(raw.schema).parquet(f"{scratch}/usage/status=clean").select(*raw.columns)
+    quarantined = spark.read.parquet(f"{scratch}/usage/status=quarantine").select(*raw.columns)
+    assert Counter(map(tuple, clean.unionByName(quarantined).collect())) == Counter(map(tuple, raw.collect()))
