@@ -97,29 +97,46 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def reconcile_month(spark: SparkSession, data_dir: str, month: dt.date, target: str,
-                    tolerance: Decimal = DEFAULT_TOLERANCE) -> None:
+                    tolerance: Decimal = DEFAULT_TOLERANCE, rated_path: str | None = None) -> None:
     """Recompute one month on the whole input and replace only that month in ``target``.
 
     Both inputs are filtered to the month before aggregating; the filters reach the
-    Parquet scans, so a monthly run reads one month of facts, not the whole history.
+    Parquet scans. With ``rated_path`` (the rated usage table, partitioned by usage month)
+    the usage side reads only that month's partition instead of filtering raw usage.
     """
     raw = RawTables(spark, data_dir)
     lo, hi = F.lit(month), F.lit(add_months(month, 1))
-    usage = raw.usage.where((F.col("usage_date") >= lo) & (F.col("usage_date") < hi))
     billing = raw.billing.where((F.col("bill_month") >= lo) & (F.col("bill_month") < hi))
-    recon = reconcile(rated_usage(usage, raw.tariffs), billing, tolerance)
+    if rated_path:
+        rated = spark.read.parquet(rated_path).where(F.col("usage_month") == lo)
+    else:
+        usage = raw.usage.where((F.col("usage_date") >= lo) & (F.col("usage_date") < hi))
+        rated = rated_usage(usage, raw.tariffs)
+    recon = reconcile(rated, billing, tolerance)
     replace_partitions(recon, target, ["m"])
 
 
 def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 months: list[dt.date] | None = None,
                                 tolerance: Decimal = DEFAULT_TOLERANCE,
-                                period: BillingPeriod = DEFAULT_PERIOD, parallel_months: int = 6) -> DataFrame:
+                                period: BillingPeriod = DEFAULT_PERIOD, parallel_months: int = 6,
+                                rated_path: str | None = None) -> DataFrame:
     """Run the monthly replacement for each month of the period and return the target table."""
     target = job_dir(spark, "reconciliation_month_upsert", out_dir, data_dir)
     months = months or [add_months(period.start, i) for i in range(period.months)]
-    # Each month replaces only its own partition, so months can run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=min(parallel_months, len(months))) as pool:
-        list(pool.map(lambda month: reconcile_month(spark, data_dir, month, target, tolerance), months))
+    # Each month replaces only its own partition, so different months run as concurrent Spark jobs.
+    # Repeated runs of one month go to later waves, so no two runs replace the same partition at once.
+    waves: list[list[dt.date]] = []
+    seen: dict[dt.date, int] = {}
+    for month in months:
+        wave = seen.get(month, 0)
+        seen[month] = wave + 1
+        if wave == len(waves):
+            waves.append([])
+        waves[wave].append(month)
+    for wave_months in waves:
+        with ThreadPoolExecutor(max_workers=min(parallel_months, len(wave_months))) as pool:
+            list(pool.map(lambda month: reconcile_month(spark, data_dir, month, target, tolerance, rated_path),
+                          wave_months))
     like = reconciliation_frame(spark, data_dir, tolerance)
     return read_table(spark, target, like)

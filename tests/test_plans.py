@@ -74,3 +74,14 @@ def test_clean_and_quarantined_usage_are_exactly_the_input(spark, odd_dir, scrat
     clean = spark.read.schema(raw.schema).parquet(f"{scratch}/usage/status=clean").select(*raw.columns)
     quarantined = spark.read.parquet(f"{scratch}/usage/status=quarantine").select(*raw.columns)
     assert Counter(map(tuple, clean.unionByName(quarantined).collect())) == Counter(map(tuple, raw.collect()))
+
+
+def test_month_upsert_from_month_partitioned_rated_usage(spark, small_dir, scratch):
+    from meterwise.plans.rating import usage_rating
+    usage_rating(spark, small_dir, out_dir=f"{scratch}/rated")
+    months = [dt.date(2022, 5, 1), dt.date(2023, 6, 1)]
+    plain = reconciliation.reconciliation_month_upsert(spark, small_dir, out_dir=f"{scratch}/a", months=months)
+    pruned = reconciliation.reconciliation_month_upsert(spark, small_dir, out_dir=f"{scratch}/b", months=months,
+                                                        rated_path=f"{scratch}/rated")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
+    assert plain.count() > 0
