@@ -61,3 +61,17 @@ def test_duplicate_alerts_emitted_once_across_restart(spark, small_dir, scratch)
     got = alerts.collect()
     assert len({r.bill_id for r in got}) == len(got)
     assert same_rows(got, want.collect())
+
+
+def test_daily_totals_update_earlier_days_across_restart(spark, small_dir, scratch):
+    feed = f"{scratch}/feed"
+    write_feed(f"{small_dir}/fact_usage.parquet", feed, "usage_id", range(0, 2))
+    out = f"{scratch}/daily"
+    jobs.usage_stream_daily_totals(spark, small_dir, out_dir=out, source=feed, max_files_per_trigger=1)
+    write_feed(f"{small_dir}/fact_usage.parquet", feed, "usage_id", range(2, 6))
+    daily = jobs.usage_stream_daily_totals(spark, small_dir, out_dir=out, source=feed, max_files_per_trigger=2)
+    raw = RawTables(spark, small_dir)
+    want = (rated_usage(raw.usage, raw.tariffs).dropDuplicates(["usage_id"])
+            .groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("records"),
+                                                      F.sum("expected_charge").alias("charge")))
+    assert same_rows(daily.collect(), want.select(*daily.columns).collect())
