@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew splitting
-# (one subscriber can own a large share of usage), and ANSI arithmetic so overflow fails
-# loudly instead of producing wrong money.
+# (one subscriber can own a large share of usage), ANSI arithmetic so overflow fails
+# loudly instead of producing wrong money, and a disk-backed state store for streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Stream jobs keep every seen usage and bill id; RocksDB holds that state on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
