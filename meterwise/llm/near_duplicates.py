@@ -188,12 +188,12 @@ def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_key, n_shingles, component_id (smallest doc_id reachable by links).
+    """Per row of ``docs``: doc_id, text_key, n_shingles, root, component_id (smallest doc_id reachable by links).
 
     A document is the set of its ``words``-word shingles; two documents link when their sets' intersection is at least
     ``percent`` hundredths of their union. Documents with fewer words count as one shingle; null and wordless texts have none
     and link with nothing. Repeated rows link with each other. A null doc_id is smaller than none: its group is named by the
-    others' ids, and is null if no member has an id. Other columns are not read.
+    others' ids, and is null if no member has an id. ``root`` names the group itself. Other columns are not read.
     """
     docs = docs.select("doc_id", F.col("text").cast("string"))
     size = F.greatest(F.lit(1), F.length("text") / WORD_CHARS)
@@ -214,10 +214,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = sets.select("doc_id", "text_key", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select(
-        "doc_id", "text_key", F.col("n").alias("n_shingles"),
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), "root",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one of each group of near duplicates (see `near_duplicate_groups`).
+
+    The document with the smallest id stays, of rows that repeat it exactly only one. Null and wordless texts all stay.
+    """
+    key = ["doc_id", "text_key"]
+    groups = materialize(near_duplicate_groups(docs, words, percent).where("root is not null").groupBy("root", *key).count())
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)).alias("first"))
+    judged = materialize(groups.join(first, "root").withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (
+        F.col("text_key") == F.col("first.text_key"))).where("not stays or count > 1").select(*[F.col(c).alias(f"_{c}") for c in key], "stays"))
+    same = lambda: F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (_text_key() == F.col("_text_key"))
+    alone = docs.join(broadcast_if_small(judged), same(), "anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return alone
+    once = (docs.join(broadcast_if_small(repeated), same(), "semi").withColumn("_text_key", _text_key())
+            .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+    return alone.unionByName(once)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents that it nearly repeats: three-word shingles, similarity 0.9 or more."""
-    return near_duplicate_groups(read_corpus(spark, data_dir, "documents"), words=3, percent=90).drop("text_key")
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents"), words=3, percent=90).drop("text_key", "root")
