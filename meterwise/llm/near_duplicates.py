@@ -91,7 +91,7 @@ def signatures(elements: np.ndarray, spaces: list[Space]) -> np.ndarray:
         ranges = space.whole + space.deleted
         if not ranges:
             continue
-        step = (1 << 64) // ranges
+        step = (1 << 64) // max(2, ranges)  # a single range has no cuts
         cuts = np.searchsorted(elements, np.arange(1, ranges, dtype=np.uint64) * np.uint64(step))
         cuts = np.concatenate([[0], cuts, [len(elements)]])
         names = mix(np.arange(ranges, dtype=np.uint64) + np.uint64(space.number << 32))
