@@ -34,6 +34,8 @@ COMPARISON_COST = 50
 WORD_CHARS = 6
 #: Passes that compare every node of a signature with one partner before all remaining pairs are compared.
 PARTNER_PASSES = 2
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -115,17 +117,34 @@ def _node(elements: np.ndarray) -> int | None:
     return int(mix(mix(elements).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).view(np.int64)[0]) if len(elements) else None
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Parities of the numbers of elements in 64 * SKETCH_WORDS bins.
+
+    An element in only one of two sets changes one parity, so the sketches differ in no more bits than the sets in elements.
+    """
+    bins = (mix(elements ^ np.uint64(0x5BD1E995)) >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
+    return np.packbits(np.bincount(bins.astype(np.int64), minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1).view(np.uint64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches of two nodes allow the similarity; no pair that reaches it is refused."""
+    total = F.col("n") + F.col("other_n")
+    bits = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"other_s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return bits * (100 + percent) <= total * (100 - percent)
+
+
 def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
-    @F.arrow_udf("struct<n:bigint,node:bigint,signatures:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,node:bigint,signatures:array<bigint>,sketch:array<bigint>>")
     def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, nodes, found = [], [], []
+            sizes, nodes, found, sketches = [], [], [], []
             for elements in shingle_sets(texts, words):
                 sizes.append(len(elements))
                 nodes.append(_node(elements))
+                sketches.append(sketch(elements))
                 found.append(signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most]))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _longs(found)],
-                                             ["n", "node", "signatures"])
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _longs(found),
+                                              _longs(sketches)], ["n", "node", "signatures", "sketch"])
     return index
 
 
@@ -155,16 +174,19 @@ def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     for turn in range(PARTNER_PASSES + 1):
         now = members.withColumn("root", F.col("node")) if roots is None else (
             members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        facts = ["node", "root", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]]
         if turn < PARTNER_PASSES:
-            order = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("node"), F.col("root").alias("root"))
-            partner = now.groupBy("signature").agg(F.min(order).alias("p")).select(
-                "signature", F.col("p.node").alias("other"), F.col("p.root").alias("other_root"))
+            partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), *facts)).alias("p"))
+            partner = partner.select("signature", *[F.col(f"p.{c}").alias(f"other_{c}") for c in facts])
         else:
             mixed = now.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
             now = now.join(mixed.select("signature"), "signature")
-            partner = now.select("signature", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        pairs = (now.join(partner, "signature").where("root <> other_root and node <> other")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+            partner = now.select("signature", *[F.col(c).alias(f"other_{c}") for c in facts])
+        # The condition is part of the join: of a large group only pairs that may link leave it.
+        once = F.lit(True) if turn < PARTNER_PASSES else F.col("node") < F.col("other_node")
+        pairs = (now.join(partner.withColumnRenamed("signature", "_signature"), (F.col("signature") == F.col("_signature")) & once
+                          & (F.col("root") != F.col("other_root")) & _may_link(percent))
+                 .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "anti")
         pairs = materialize(pairs)
@@ -173,7 +195,7 @@ def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 continue
             break
         tested = pairs if tested is None else tested.union(pairs)
-        links = _linked(pairs, sets, percent)
+        links = materialize(_linked(pairs, sets, percent))
         if roots is None:
             roots = connected_components(links)
             continue
@@ -201,13 +223,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     index = _indexer(words, plan_spaces({r["k"]: r["count"] for r in sizes}, percent))
     sets = materialize(docs.withColumn("_s", index(F.col("text"))).select("doc_id", _text_key().alias("text_key"), "_s.*"))
     signed = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
-    members = materialize(signed.join(shared.select("signature"), "signature").distinct())
+    shared = materialize(signed.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
+                         .select("signature"))
+    members = materialize(signed.join(broadcast_if_small(shared), "signature").distinct())
     # One document for each candidate node is read again for its whole set.
-    chosen = (sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
-              .agg(F.min(F.struct("text_key", "doc_id")).alias("d")).select("node", "d.*"))
+    chosen = materialize(sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
+                         .agg(F.min(F.struct("text_key", "doc_id", "n", "sketch")).alias("d")).select("node", "d.*"))
+    members = materialize(members.join(chosen.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "node"))
     again = docs.withColumn("text_key", _text_key()).alias("t").join(
-        broadcast_if_small(materialize(chosen)).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
+        broadcast_if_small(chosen.select("node", "text_key", "doc_id")).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
     elements = materialize(again.select("c.node", "t.text").dropDuplicates(["node"])
                            .select("node", _shingler(words)(F.col("text")).alias("elements")))
     roots = _link_roots(members, elements, percent)
