@@ -27,9 +27,11 @@ from meterwise.llm.tables import read_corpus
 from meterwise.operators.joins import broadcast_if_small
 from meterwise.sources.storage import materialize
 
-BAND_RATIO = 1.4
-#: Comparing two sets costs about as much as handling so many signatures.
-COMPARISON_COST = 50
+#: A size band is as wide as so many steps from a set to the largest that can link with it. Wider bands need more
+#: ranges for their smaller sets, narrower ones put more sets into two spaces.
+BAND_STEPS = 3
+#: Comparing the sketches of two sets costs about this much of handling a signature.
+COMPARISON_COST = 0.2
 #: Characters of a word with the space after it, for the estimate of set sizes.
 WORD_CHARS = 6
 #: Passes that compare every node of a signature with one partner before all remaining pairs are compared.
@@ -72,7 +74,7 @@ def plan_spaces(sizes: dict[int, int], percent: int) -> list[Space]:
     """
     spaces, low, largest = [], 1, 1 << 40
     while low < largest:
-        high = max(low + 1, math.ceil(low * max(BAND_RATIO, 100 / percent)))
+        high = max(low + 1, math.ceil(low * (100 / percent) ** BAND_STEPS))
         for least, most in ((low, high - 1), (-(-percent * high // 100), (high - 1) * 100 // percent)):
             different = most_different(2 * most if most < high else high - 1 + most, percent)
             documents = sizes.get(int(math.log2((least + most) / 2)), 0) + 1.0
