@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import assurance, billing, catalog, churn, loading, rating, reconciliation, retention, trends
+from .plans import allowances, assurance, billing, catalog, churn, loading, rating, reconciliation, retention, trends
 from .session import build_session
 from .streaming import jobs as streams
 
@@ -22,6 +22,7 @@ JOBS = {
     "reconciliation_month_upsert": reconciliation.reconciliation_month_upsert,
     "detection_scorecard": assurance.detection_scorecard,
     "control_test_scorecard": assurance.control_test_scorecard,
+    "usage_allowance_overage": allowances.usage_allowance_overage,
     "leakage_by_region_month": assurance.leakage_by_region_month,
     "ledger_impact_by_month": assurance.ledger_impact_by_month,
     "plan_downgrade_signal": assurance.plan_downgrade_signal,

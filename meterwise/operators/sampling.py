@@ -1,12 +1,11 @@
 """Exact-size, repeatable samples without replacement.
 
-Each row gets a seeded 64-bit hash of its content; the sample is the ``k`` rows with the
-smallest ``(hash, content)``. Ranking every row would sort the whole input, so rows are
-first counted per hash bucket (the top 16 bits; at most 65,536 counts) to find the bucket
-where the ``k``-th row falls, and only rows up to that bucket are ranked. Every row has
-the same chance, and the draw depends only on the content and the seed, never on the
-partitioning or the row order. Exact copies have equal content and are ranked as one run,
-so a run that straddles the cut contributes just the copies needed.
+Each row gets a seeded 64-bit hash of its content and of its number among exact copies; the
+sample is the ``k`` rows with the smallest ``(hash, content)``. Ranking every row would sort
+the whole input, so rows are first counted per hash bucket (the top 16 bits; at most 65,536
+counts) to find the bucket where the ``k``-th row falls, and only rows up to that bucket are
+ranked. Every row has the same chance, copies included, and the draw depends only on the
+content and the seed, never on the partitioning or the row order.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 
 from .ids import sequential_ids
 
+COPY_CHUNK = 1 << 16
+
 
 def sample_size(n: int, rate: float | Decimal) -> int:
     """max(1, floor(n × rate)) for n > 0, else 0, in exact decimal arithmetic."""
@@ -27,11 +28,25 @@ def sample_size(n: int, rate: float | Decimal) -> int:
     return max(1, math.floor(Decimal(n) * Decimal(str(rate))))
 
 
+def numbered_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """The same rows with ``_copy``, which numbers exact copies from 0.
+
+    Copies are counted before the shuffle; long runs are spread over tasks in chunks before they are expanded.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    expand = lambda rows, first, last: rows.withColumn("_copy", F.explode(F.sequence(first, last)))
+    few = expand(counted.where(F.col("_copies") <= chunk), F.lit(0).cast("long"), F.col("_copies") - 1)
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(chunk).cast("long")))
+    many = counted.where(F.col("_copies") > chunk).withColumn("_start", starts).repartition("_start", *df.columns)
+    many = expand(many, F.col("_start"), F.least(F.col("_start") + chunk, F.col("_copies")) - 1)
+    return few.select(*df.columns, "_copy").unionByName(many.select(*df.columns, "_copy"))
+
+
 def exact_size_sample(df: DataFrame, rate: float | Decimal, seed: int, columns: list[str] | None = None,
                       size: int | None = None) -> DataFrame:
     """Draw exactly ``sample_size(n, rate)`` rows (or ``size`` rows when given)."""
     columns = columns or df.columns
-    hashed = (df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns]))
+    hashed = (numbered_copies(df).withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns], "_copy"))
               .withColumn("_b", F.shiftright(F.col("_h"), 48)))
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most 65,536 buckets, so this single-partition window is bounded.
@@ -44,5 +59,5 @@ def exact_size_sample(df: DataFrame, rate: float | Decimal, seed: int, columns:
         return df.limit(0)
     cutoff = cum.where(F.col("_cum") >= k).agg(F.min("_b")).first()[0]
     candidates = hashed.where(F.col("_b") <= F.lit(cutoff))
-    ranked = sequential_ids(candidates, ["_h", *columns], id_col="_rank", max_id=k)
+    ranked = sequential_ids(candidates, ["_h", *columns, "_copy"], id_col="_rank", max_id=k)
     return ranked.select(*df.columns)

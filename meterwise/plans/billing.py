@@ -238,7 +238,7 @@ GATE_TOLERANCE = Decimal("1.00")
 
 def gate_checks(rated: DataFrame, clean: DataFrame, final: DataFrame, ledger: DataFrame,
                 period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """One row per check with its value and whether it passed."""
+    """One row per check with its value and whether it passed; a sum over nothing is null and never passes."""
     value_t = T.DecimalType(38, 2)
     usage_total = rated.agg(F.sum("expected_charge").alias("v"))
     clean_usage = clean.agg(F.sum(F.when(is_code("charge_type", "USAGE"), F.col("billed_amount"))).alias("cu"),
@@ -250,9 +250,8 @@ def gate_checks(rated: DataFrame, clean: DataFrame, final: DataFrame, ledger: Da
     one = usage_total.crossJoin(clean_usage).crossJoin(final_stats).crossJoin(impact)
     tol = F.lit(GATE_TOLERANCE)
     checks = [
-        ("usage_tieout", F.abs(F.coalesce("v", F.lit(0)) - F.coalesce("cu", F.lit(0))), lambda v: v < tol),
-        ("ledger_tieout", F.abs(F.coalesce("ft", F.lit(0)) - F.coalesce("ct", F.lit(0)) - F.coalesce("li", F.lit(0))),
-         lambda v: v < tol),
+        ("usage_tieout", F.abs(F.col("v") - F.col("cu")), lambda v: v < tol),
+        ("ledger_tieout", F.abs(F.col("ft") - F.col("ct") - F.col("li")), lambda v: v < tol),
         ("month_alignment", F.col("mis"), lambda v: v == 0),
         ("month_cardinality", F.col("card"), lambda v: v <= F.lit(period.months)),
     ]

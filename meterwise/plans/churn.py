@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, month_index, month_start
@@ -43,13 +43,25 @@ def usage_stats(daily: DataFrame, anchor: DataFrame) -> DataFrame:
     """Per-customer daily-charge statistics; ``anchor`` is a one-row frame holding ``as_of``."""
     daily = daily.crossJoin(F.broadcast(anchor))
     split = F.add_months(F.col("as_of"), -3)
-    charge = F.col("daily_charge").cast("double")
+    charge = F.col("daily_charge")
     recent = F.when(F.col("usage_date") >= split, charge)
     earlier = F.when(F.col("usage_date") < split, charge)
     return daily.groupBy("customer_id").agg(
-        F.avg(charge).alias("avg_daily_charge"), F.stddev_samp(charge).alias("usage_volatility"),
+        exact_mean(charge).alias("avg_daily_charge"), exact_deviation(charge).alias("usage_volatility"),
         F.max("daily_charge").alias("max_daily_charge"), F.count(F.lit(1)).alias("usage_days"),
-        F.avg(recent).alias("avg_charge_last_3mo"), F.avg(earlier).alias("avg_charge_earlier"))
+        exact_mean(recent).alias("avg_charge_last_3mo"), exact_mean(earlier).alias("avg_charge_earlier"))
+
+
+def exact_mean(money: Column) -> Column:
+    """Mean from an exact decimal sum, so it doesn't depend on the order in which rows arrive."""
+    return F.sum(money).cast("double") / F.nullif(F.count(money), F.lit(0))
+
+
+def exact_deviation(money: Column) -> Column:
+    """Sample standard deviation from exact decimal sums; null for fewer than two values."""
+    money, n = money.cast("decimal(16,2)"), F.count(money)
+    spread = n * F.sum(money * money) - F.sum(money) * F.sum(money)
+    return F.when(n > 1, F.sqrt(spread.cast("double") / (n * F.greatest(n - 1, F.lit(1)))))
 
 
 def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame, spark: SparkSession,
@@ -63,7 +75,7 @@ def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame,
     kind = staged("charge_type")
     zero = F.lit(0)
     return lines.groupBy("customer_id").agg(
-        F.sum("billed_amount").alias("total_billed"), F.avg(F.col("billed_amount").cast("double")).alias("avg_bill_amount"),
+        F.sum("billed_amount").alias("total_billed"), exact_mean(F.col("billed_amount")).alias("avg_bill_amount"),
         F.count_distinct("bill_month").alias("billing_months"),
         F.sum(F.when(kind == "Overage", F.col("billed_amount")).otherwise(zero)).alias("total_overage"),
         F.sum(F.when(kind == "Rental", F.col("billed_amount")).otherwise(zero)).alias("total_rental"))

@@ -113,7 +113,11 @@ def reconcile_month(spark: SparkSession, data_dir: str, month: dt.date, target:
         usage = raw.usage.where((F.col("usage_date") >= lo) & (F.col("usage_date") < hi))
         rated = rated_usage(usage, raw.tariffs)
     recon = reconcile(rated, billing, tolerance)
-    replace_partitions(recon, target, ["m"])
+    if rated.isEmpty():
+        # A month that has lost all its usage has no rows that could replace the old ones.
+        recon.where("false").drop("m").write.mode("overwrite").parquet(f"{target}/m={month.isoformat()}")
+    else:
+        replace_partitions(recon, target, ["m"])
 
 
 def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,

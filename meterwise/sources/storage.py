@@ -30,15 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
-    """Output folder for ``job``: ``out_dir`` if given, else a folder under the shared folder.
+    """Folder of ``job`` below ``out_dir`` if given, else below this application's part of the shared folder.
+
+    Jobs can share an ``out_dir``, and state that they keep there serves later applications too.
 
     Jobs that keep state between runs (stream checkpoints, merge targets, saved models,
     logs) pass their input folder as ``source``, so state built from one input is never
     resumed against another.
     """
-    if out_dir:
-        return out_dir.rstrip("/")
-    base = f"{shared_dir(spark)}/meterwise/{spark.sparkContext.applicationId}/{job}"
+    top = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/meterwise/{spark.sparkContext.applicationId}"
+    base = f"{top}/{job}"
     if source:
         base = f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
     return base

@@ -120,6 +120,13 @@ def test_exact_sample_with_a_giant_copy_group(spark):
     assert all(population[r] >= c for r, c in Counter(tuple(r) for r in got).items())
 
 
+def test_exact_sample_draws_copies_in_proportion(spark):
+    rows = [(1, "HOT", dt.date(2022, 1, 1), D("1.00"))] * 60 + [(i, "C", dt.date(2022, 1, 1), D("2.00")) for i in range(2, 42)]
+    base = spark.createDataFrame(rows, SCHEMA).coalesce(1).cache()
+    drawn = [r.customer_id for seed in range(12) for r in exact_size_sample(base, D("0.1"), seed=seed).collect()]
+    assert len(drawn) == 120 and 50 <= drawn.count("HOT") <= 94
+
+
 def test_sequential_ids_fast_path_for_distinct_rows(spark):
     rows = list({r[0]: r for r in skewed_rows()}.values())
     base = spark.createDataFrame(rows, SCHEMA)

@@ -53,6 +53,25 @@ def test_alert_log_keeps_one_row_per_date(spark, small_dir, scratch):
     assert sorted(r.alert_date for r in rows) == [dt.date(2023, 6, 23), dt.date(2023, 6, 30)]
 
 
+def test_a_month_without_usage_loses_its_old_rows(spark, small_dir, scratch):
+    month, target = dt.date(2022, 2, 1), f"{scratch}/recon"
+    reconciliation.reconcile_month(spark, small_dir, month, target)
+    reconciliation.reconcile_month(spark, small_dir, dt.date(2022, 3, 1), target)
+    assert spark.read.parquet(target).where("m = date'2022-02-01'").count() > 0
+    from meterwise.operators.usage import rated_usage
+    raw = RawTables(spark, small_dir)
+    rated_usage(raw.usage, raw.tariffs).selectExpr("*", "cast(trunc(usage_date, 'month') as date) as usage_month").where(
+        "usage_month <> date'2022-02-01'").write.parquet(f"{scratch}/rated")
+    reconciliation.reconcile_month(spark, small_dir, month, target, rated_path=f"{scratch}/rated")
+    left = {r.m for r in spark.read.parquet(target).select("m").distinct().collect()}
+    assert left == {dt.date(2022, 3, 1)}
+
+
+def test_jobs_share_an_output_folder(spark, small_dir, scratch):
+    for _ in range(2):
+        assert retention.crm_export(spark, small_dir, out_dir=scratch).count() == retention.retention_campaign(spark, small_dir, out_dir=scratch).count()
+
+
 @pytest.mark.parametrize("as_of", [dt.date(2023, 5, 15), None])
 def test_cohort_features_equal_full_features(spark, small_dir, as_of):
     from meterwise.plans.churn import churn_features, staged_customers
@@ -71,8 +90,8 @@ def test_clean_and_quarantined_usage_are_exactly_the_input(spark, odd_dir, scrat
     from meterwise.plans.assurance import usage_quarantine
     usage_quarantine(spark, odd_dir, out_dir=scratch)
     raw = RawTables(spark, odd_dir).usage
-    clean = spark.read.schema(raw.schema).parquet(f"{scratch}/usage/status=clean").select(*raw.columns)
-    quarantined = spark.read.parquet(f"{scratch}/usage/status=quarantine").select(*raw.columns)
+    clean = spark.read.schema(raw.schema).parquet(f"{scratch}/usage_quarantine/usage/status=clean").select(*raw.columns)
+    quarantined = spark.read.parquet(f"{scratch}/usage_quarantine/usage/status=quarantine").select(*raw.columns)
     assert Counter(map(tuple, clean.unionByName(quarantined).collect())) == Counter(map(tuple, raw.collect()))
 
 
@@ -82,6 +101,6 @@ def test_month_upsert_from_month_partitioned_rated_usage(spark, small_dir, scrat
     months = [dt.date(2022, 5, 1), dt.date(2023, 6, 1)]
     plain = reconciliation.reconciliation_month_upsert(spark, small_dir, out_dir=f"{scratch}/a", months=months)
     pruned = reconciliation.reconciliation_month_upsert(spark, small_dir, out_dir=f"{scratch}/b", months=months,
-                                                        rated_path=f"{scratch}/rated")
+                                                        rated_path=f"{scratch}/rated/usage_rating")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
     assert plain.count() > 0

@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal as D
 
 from pyspark.sql import functions as F
 
+from meterwise.sources.storage import job_dir
 from meterwise.plans import assurance
 from meterwise.plans.retention import (channel, crm_contact_list, intervention_priority, recommended_action, retention_offer, risk_tier,
                                        summarise_campaign, summarise_monitor)
@@ -76,7 +77,7 @@ def test_monitor_summary_is_exact(spark):
 
 def test_control_test_scorecard_accounts_for_every_fault(spark, small_dir, scratch):
     card = assurance.control_test_scorecard(spark, small_dir, out_dir=scratch).collect()
-    ledger = spark.read.parquet(f"{scratch}/anomaly_ledger").where("charge_type = 'USAGE'")
+    ledger = spark.read.parquet(f"{job_dir(spark, 'control_test_scorecard', scratch, small_dir)}/anomaly_ledger").where("charge_type = 'USAGE'")
     faults = (ledger.groupBy("customer_id", F.trunc("bill_month", "month").alias("m"), "anomaly_type")
               .agg(F.sum("amount_impact").alias("i")))
     assert sum(r.impact for r in card) == (ledger.agg(F.sum("amount_impact")).first()[0] or 0)

@@ -27,6 +27,6 @@ def test_raw_load_counts_every_row_and_rerun_is_stable(spark, small_dir, scratch
     import pyarrow.parquet as pq
     want = {t: pq.ParquetFile(f"{small_dir}/{t}.parquet").metadata.num_rows for t in RAW_SCHEMAS}
     assert first == second == want
-    usage = spark.read.parquet(f"{scratch}/fact_usage")
+    usage = spark.read.parquet(f"{scratch}/raw_load/fact_usage")
     assert dict(usage.dtypes)["usage_date"] == "date"
     assert usage.where(usage.usage_date < dt.date(1900, 1, 1)).count() == 0

@@ -187,7 +187,7 @@ def test_month_alignment_regression(spark):
     ledger = spark.createDataFrame([], RAW_SCHEMAS["anomaly_ledger"])
     checks = {r.check_name: r.passed for r in gate_checks(usage, bills, bills, ledger).collect()}
     assert checks["month_alignment"] is False
-    assert checks["ledger_tieout"] is True
+    assert checks["ledger_tieout"] is False and checks["usage_tieout"] is False  # sums over nothing
 
 
 def test_rolling_rows_and_days(spark):
