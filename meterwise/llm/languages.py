@@ -22,7 +22,7 @@ from meterwise.llm.tables import read_corpus
 
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
-BINS = 1 << 16
+BIN_BITS = 16
 #: The model is fitted on about this many labelled texts of each language; the bound is on the fit alone.
 FIT_TEXTS = 300
 #: Languages beyond this many are refused, since each takes a column of the weights that every task holds.
@@ -39,16 +39,16 @@ class LanguageModel:
     bias: np.ndarray
 
 
-def presence(texts: list[str], bins: int = BINS) -> np.ndarray:
+def presence(texts: list[str]) -> np.ndarray:
     """One row for each text with 1 in the bins of its n-grams, scaled to length 1."""
-    rows = np.zeros((len(texts), bins), dtype=np.float32)
+    rows = np.zeros((len(texts), 1 << BIN_BITS), dtype=np.float32)
     for row, text in zip(rows, texts, strict=True):
         codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
         grams = np.zeros(len(codes), dtype=np.uint32)
         for order in ORDERS:
             if len(codes) >= order:
                 grams = (grams[: len(codes) - order + 1] + codes[order - 1 :]) * np.uint32(0x9E3779B1)
-                row[(grams ^ np.uint32(order)) >> np.uint32(16) if bins == 1 << 16 else grams % np.uint32(bins)] = 1
+                row[(grams ^ np.uint32(order)) >> np.uint32(32 - BIN_BITS)] = 1
         row /= max(1.0, np.sqrt(row.sum()))
     return rows
 
