@@ -3,11 +3,14 @@
 Two sets whose similarity reaches the threshold differ in at most H elements, and H follows from their sizes. The
 hash universe is cut into ranges; by the pigeonhole principle some range holds the same elements of both sets, or, in
 ranges that also index their one-element deletions, all but one. Documents that share such a signature are candidates and
-are compared on their whole sets. How many ranges use deletions is chosen for each size band by expected cost.
-
-Documents with equal sets are one node of the link graph. Within a signature, nodes are first compared with one common
-partner; only those that this leaves in different components are compared with each other, so a large group of near
-copies costs few comparisons and yet no link that could join two components is missed.
+are compared on their whole sets. There are some ranges more than the principle needs, so that empty ranges, which
+unrelated sets share, need no signature. How many ranges use deletions is chosen for each size band by expected cost.
+
+Documents with equal sets are one node of the link graph. Near copies share most of their signatures, so a first turn over
+a small part of all signatures joins most groups. The second turn takes all signatures, but needs only those that still
+occur in two components. Within a signature, nodes are first compared with one common partner; only those that this
+leaves in different components are compared with each other, so a large group of near copies costs few comparisons and yet
+no link that could join two components is missed.
 """
 
 from __future__ import annotations
@@ -29,9 +32,13 @@ from meterwise.sources.storage import materialize
 
 #: A size band is as wide as so many steps from a set to the largest that can link with it. Wider bands need more
 #: ranges for their smaller sets, narrower ones put more sets into two spaces.
-BAND_STEPS = 3
+BAND_STEPS = 1.5
 #: Comparing the sketches of two sets costs about this much of handling a signature.
 COMPARISON_COST = 0.2
+#: Share of unrelated sets that have an element in common.
+COMMON_ELEMENT = 0.01
+#: The first turn takes one in so many signatures.
+FIRST_TURN_PART = 16
 #: Characters of a word with the space after it, for the estimate of set sizes.
 WORD_CHARS = 6
 #: Passes that compare every node of a signature with one partner before all remaining pairs are compared.
@@ -48,6 +55,7 @@ class Space:
     most: int
     whole: int
     deleted: int
+    different: int
 
 
 def most_different(total: int, percent: int) -> int:
@@ -55,38 +63,54 @@ def most_different(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def allocate(elements: float, different: int, documents: float) -> tuple[int, int]:
-    """Ranges indexed whole and with deletions that together allow ``different`` elements, at the least expected cost."""
+def allocate(least: int, different: int, documents: float) -> tuple[int, int]:
+    """Ranges indexed whole and with deletions that together allow ``different`` elements, at the least expected cost.
+
+    Sets have ``least`` elements or more. Nearly all of them have enough ranges beside those that hold too little.
+    """
+    def whole_beside(deleted: int) -> int:
+        need = different + 1 - 2 * deleted
+        whole = need
+        for _ in range(20):
+            size = least / max(1, whole + deleted)
+            lost = math.exp(-size) * (max(0, whole) + 4 * deleted * (1 + size))
+            whole = max(need, min(2 * different + 2, math.ceil(need + lost + 2 * math.sqrt(lost))))
+        return max(0, whole)
+
     def cost(deleted: int) -> float:
-        whole = max(0, different + 1 - 2 * deleted)
-        size = elements / (whole + deleted)
-        chance = math.exp(-2 * size) * (whole + deleted * (1 + size) ** 2)  # that unrelated sets share a signature
-        return documents * (whole + deleted * (1 + size)) + COMPARISON_COST * documents**2 / 2 * chance
+        whole = whole_beside(deleted)
+        size = least / (whole + deleted)
+        alone = math.exp(-2 * size) * (whole + deleted * (1 + size) ** 2) / (whole + deleted)  # a common element in its range
+        return documents * (whole + deleted * (1 + size)) + COMPARISON_COST * COMMON_ELEMENT * documents**2 / 2 * alone
     options = {0, different // 2, (different + 1) // 2, *(1 << k for k in range(different.bit_length() - 1))}
     deleted = min(sorted(options), key=cost)
-    return max(0, different + 1 - 2 * deleted), deleted
+    return whole_beside(deleted), deleted
 
 
 def plan_spaces(sizes: dict[int, int], percent: int) -> list[Space]:
-    """Size bands, and between each two neighbours a space for pairs that lie across the border.
+    """One space for each size band, with all larger sets that can link with a set of the band.
 
     ``sizes`` has estimated numbers of documents by the logarithm (base 2) of their set size.
     """
     spaces, low, largest = [], 1, 1 << 40
     while low < largest:
         high = max(low + 1, math.ceil(low * (100 / percent) ** BAND_STEPS))
-        for least, most in ((low, high - 1), (-(-percent * high // 100), (high - 1) * 100 // percent)):
-            different = most_different(2 * most if most < high else high - 1 + most, percent)
-            documents = sizes.get(int(math.log2((least + most) / 2)), 0) + 1.0
-            # Sets that may not differ at all are equal, and equal sets are one node already.
-            whole, deleted = allocate((least + most) / 2, different, documents) if different and least <= most else (0, 0)
-            spaces.append(Space(len(spaces), least, most, whole, deleted))
+        most = (high - 1) * 100 // percent
+        different = most_different(high - 1 + most, percent)
+        documents = sizes.get(int(math.log2((low + most) / 2)), 0) + 1.0
+        # Sets that may not differ at all are equal, and equal sets are one node already.
+        whole, deleted = allocate(low, different, documents) if different else (0, 0)
+        spaces.append(Space(len(spaces), low, most, whole, deleted, different))
         low = high
     return spaces
 
 
 def signatures(elements: np.ndarray, spaces: list[Space]) -> np.ndarray:
-    """Signatures of one sorted set in every space that its size falls into."""
+    """Signatures of one sorted set in every space that its size falls into.
+
+    If enough ranges remain without those that hold nothing (or, with deletions, one element), one of them agrees with any
+    similar set, and signatures of nothing are left out. Both of two sets that lack such ranges have them.
+    """
     sums = np.zeros(len(elements) + 1, dtype=np.uint64)
     mixed = mix(elements + np.uint64(1))
     np.cumsum(mixed, out=sums[1:])
@@ -100,11 +124,14 @@ def signatures(elements: np.ndarray, spaces: list[Space]) -> np.ndarray:
         cuts = np.concatenate([[0], cuts, [len(elements)]])
         names = mix(np.arange(ranges, dtype=np.uint64) + np.uint64(space.number << 32))
         held = sums[cuts[1:]] - sums[cuts[:-1]]
-        out.append(mix(held + names))
+        counts = np.diff(cuts)
+        useful = np.count_nonzero(counts[: space.whole]) + 2 * np.count_nonzero(counts[space.whole :] > 1)
+        least = 1 if useful > space.different else 0
+        out.append(mix(held + names)[counts >= least])
         if space.deleted:
             first = cuts[space.whole]
-            owner = np.repeat(np.arange(space.whole, ranges), np.diff(cuts[space.whole :]))
-            out.append(mix(held[owner] - mixed[first:] + names[owner]))
+            owner = np.repeat(np.arange(space.whole, ranges), counts[space.whole :])
+            out.append(mix(held[owner] - mixed[first:] + names[owner])[counts[owner] > least])
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
@@ -136,6 +163,7 @@ def _may_link(percent: int) -> Column:
 
 
 def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
+    """Size, name and sketch of each text's set, and the signatures of the first turn."""
     @F.arrow_udf("struct<n:bigint,node:bigint,signatures:array<bigint>,sketch:array<bigint>>")
     def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -144,36 +172,47 @@ def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
                 sizes.append(len(elements))
                 nodes.append(_node(elements))
                 sketches.append(sketch(elements))
-                found.append(signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most]))
+                signed = signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most])
+                found.append(signed[signed % np.uint64(FIRST_TURN_PART) == 0])
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _longs(found),
                                               _longs(sketches)], ["n", "node", "signatures", "sketch"])
     return index
 
 
-def _shingler(words: int) -> Callable[[Column], Column]:
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return _longs(list(shingle_sets(texts, words)))
-    return shingles
+def _signer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
+    """Name and all signatures of each text's set."""
+    @F.arrow_udf("struct<node:bigint,signatures:array<bigint>>")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            nodes, found = [], []
+            for elements in shingle_sets(texts, words):
+                nodes.append(_node(elements))
+                found.append(signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most]))
+            yield pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), _longs(found)], ["node", "signatures"])
+    return sign
+
+
+def _comparer(words: int, percent: int) -> Callable[[Column, Column], Column]:
+    """Whether the sets of two texts reach the similarity."""
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(shingle_sets(left, words), shingle_sets(right, words), strict=True):
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * both >= percent * (len(a) + len(b) - both))
+        return pa.array(out, pa.bool_())
+    return similar
 
 
 def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sets reach the similarity."""
-    left, right = (sets.select(F.col("node").alias(k), F.col("elements").alias(f"_{k}")) for k in "ab")
-    both = F.size(F.array_intersect("_a", "_b")).cast("long")
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b"))
-
-
-def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """(node, root) for all linked nodes, from (signature, node) rows."""
-    spark = members.sparkSession
-    roots, tested = None, None
-    for turn in range(PARTNER_PASSES + 1):
+def _link_roots(members: DataFrame, texts: DataFrame, similar: Callable[[Column, Column], Column], percent: int,
+                roots: DataFrame | None, every_pair: bool) -> DataFrame | None:
+    """(node, root) for all nodes linked so far, from (signature, node, n, s0, s1 ...) rows and earlier ``roots``."""
+    tested = None
+    for turn in range(PARTNER_PASSES + every_pair):
         now = members.withColumn("root", F.col("node")) if roots is None else (
             members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         facts = ["node", "root", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]]
@@ -188,16 +227,18 @@ def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         once = F.lit(True) if turn < PARTNER_PASSES else F.col("node") < F.col("other_node")
         pairs = (now.join(partner.withColumnRenamed("signature", "_signature"), (F.col("signature") == F.col("_signature")) & once
                           & (F.col("root") != F.col("other_root")) & _may_link(percent))
-                 .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+                 .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "anti")
         pairs = materialize(pairs)
         if pairs.isEmpty():
-            if turn < PARTNER_PASSES:
-                continue
-            break
+            continue
         tested = pairs if tested is None else tested.union(pairs)
-        links = materialize(_linked(pairs, sets, percent))
+        # Few nodes are partners of many, so the second side is mostly small.
+        partners = texts.join(broadcast_if_small(pairs.select(F.col("b").alias("node")).distinct()), "node", "semi")
+        links = materialize(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("_a")), "a")
+                            .join(partners.select(F.col("node").alias("b"), F.col("text").alias("_b")), "b")
+                            .where(similar(F.col("_a"), F.col("_b"))).select("a", "b"))
         if roots is None:
             roots = connected_components(links)
             continue
@@ -208,7 +249,7 @@ def _link_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         fresh = joined.join(roots, "node", "anti")
         roots = materialize(roots.join(top, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
                             .union(fresh))
-    return roots if roots is not None else spark.createDataFrame([], "node long, root long")
+    return roots
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -219,24 +260,32 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     and link with nothing. Repeated rows link with each other. A null doc_id is smaller than none: its group is named by the
     others' ids, and is null if no member has an id. ``root`` names the group itself. Other columns are not read.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     size = F.greatest(F.lit(1), F.length("text") / WORD_CHARS)
     sizes = docs.where("text is not null").groupBy(F.floor(F.log2(size)).cast("int").alias("k")).count().collect()
-    index = _indexer(words, plan_spaces({r["k"]: r["count"] for r in sizes}, percent))
+    spaces = plan_spaces({r["k"]: r["count"] for r in sizes}, percent)
+    index, sign, similar = _indexer(words, spaces), _signer(words, spaces), _comparer(words, percent)
     sets = materialize(docs.withColumn("_s", index(F.col("text"))).select("doc_id", _text_key().alias("text_key"), "_s.*"))
-    signed = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = materialize(signed.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
-                         .select("signature"))
-    members = materialize(signed.join(broadcast_if_small(shared), "signature").distinct())
-    # One document for each candidate node is read again for its whole set.
-    chosen = materialize(sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
-                         .agg(F.min(F.struct("text_key", "doc_id", "n", "sketch")).alias("d")).select("node", "d.*"))
-    members = materialize(members.join(chosen.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "node"))
-    again = docs.withColumn("text_key", _text_key()).alias("t").join(
-        broadcast_if_small(chosen.select("node", "text_key", "doc_id")).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
-    elements = materialize(again.select("c.node", "t.text").dropDuplicates(["node"])
-                           .select("node", _shingler(words)(F.col("text")).alias("elements")))
-    roots = _link_roots(members, elements, percent)
+    roots = None
+    for last in (False, True):
+        signed = docs.select(sign(F.col("text")).alias("_s")).select("_s.*") if last else sets.select("node", "signatures")
+        if roots is not None:
+            signed = signed.join(broadcast_if_small(roots), "node", "left")
+        root = F.col("node") if roots is None else F.coalesce("root", "node")
+        signed = signed.select("node", root.alias("root"), F.explode("signatures").alias("signature"))
+        shared = materialize(signed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+                             .select("signature"))
+        members = materialize(signed.join(broadcast_if_small(shared), "signature").select("signature", "node").distinct())
+        # One document for each candidate node is read again for its whole text.
+        chosen = materialize(sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
+                             .agg(F.min(F.struct("text_key", "doc_id", "n", "sketch")).alias("d")).select("node", "d.*"))
+        members = materialize(members.join(chosen.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "node"))
+        again = docs.withColumn("text_key", _text_key()).alias("t").join(
+            broadcast_if_small(chosen.select("node", "text_key", "doc_id")).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
+        texts = materialize(again.select("c.node", "t.text").dropDuplicates(["node"]))
+        roots = _link_roots(members, texts, similar, percent, roots, every_pair=last)
+    if roots is None:
+        roots = docs.sparkSession.createDataFrame([], "node long, root long")
     named = sets.select("doc_id", "text_key", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select(

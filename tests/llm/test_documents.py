@@ -76,7 +76,7 @@ def test_one_of_each_group_stays(docs, nothing):
 
 def test_deleted_ranges_find_sets_that_differ_in_one_element():
     rng = np.random.default_rng(3)
-    space = near_duplicates.Space(1, 1, 100, 0, 1)
+    space = near_duplicates.Space(1, 1, 100, 0, 1, 1)
     full = np.unique(rng.integers(0, 1 << 63, 30, dtype=np.uint64))
     less = np.delete(full, 4)
     a, b = (set(near_duplicates.signatures(x, [space]).tolist()) for x in (full, less))
