@@ -41,8 +41,6 @@ COMMON_ELEMENT = 0.01
 FIRST_TURN_PART = 16
 #: Characters of a word with the space after it, for the estimate of set sizes.
 WORD_CHARS = 6
-#: Passes that compare every node of a signature with one partner before all remaining pairs are compared.
-PARTNER_PASSES = 2
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
 
@@ -212,19 +210,19 @@ def _link_roots(members: DataFrame, texts: DataFrame, similar: Callable[[Column,
                 roots: DataFrame | None, every_pair: bool) -> DataFrame | None:
     """(node, root) for all nodes linked so far, from (signature, node, n, s0, s1 ...) rows and earlier ``roots``."""
     tested = None
-    for turn in range(PARTNER_PASSES + every_pair):
+    for all_pairs in (False, True) if every_pair else (False,):
         now = members.withColumn("root", F.col("node")) if roots is None else (
             members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         facts = ["node", "root", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]]
-        if turn < PARTNER_PASSES:
-            partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), *facts)).alias("p"))
+        if not all_pairs:
+            partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(every_pair)).alias("order"), *facts)).alias("p"))
             partner = partner.select("signature", *[F.col(f"p.{c}").alias(f"other_{c}") for c in facts])
         else:
             mixed = now.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
             now = now.join(mixed.select("signature"), "signature")
             partner = now.select("signature", *[F.col(c).alias(f"other_{c}") for c in facts])
         # The condition is part of the join: of a large group only pairs that may link leave it.
-        once = F.lit(True) if turn < PARTNER_PASSES else F.col("node") < F.col("other_node")
+        once = F.col("node") < F.col("other_node") if all_pairs else F.lit(True)
         pairs = (now.join(partner.withColumnRenamed("signature", "_signature"), (F.col("signature") == F.col("_signature")) & once
                           & (F.col("root") != F.col("other_root")) & _may_link(percent))
                  .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
