@@ -185,6 +185,89 @@ def test_licences(spark, docs):
     assert licences.scan_licences(docs).where(F.size("licences") > 0).count() == 0
 
 
+NOTICES = {  # as the licences print them, with made-up holders
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    **{f"{short}-{v}": f"""This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {name} as published by
+the Free Software Foundation, either version {v} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY. See the GNU {name} for more details.""" for short, v, name in (
+        ("GPL", "3", "General Public License"), ("LGPL", "2.1", "Lesser General Public License"), ("AGPL", "3", "Affero General Public License"))},
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, Ann Other has waived all copyright and related or neighboring rights to this work.",
+    **{f"CC-{short}-4.0": f"This work is licensed under a Creative Commons {name} 4.0 International License." for short, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+@pytest.mark.parametrize("licence", NOTICES)
+def test_verbatim_notices_plain_and_in_comments(licence):
+    lines = NOTICES[licence].split("\n")
+    for before, sign, after in (("", "", ""), ("x = 1\n", "# ", "\ny = 2"), ("/*\n", " * ", "\n */\nint x;"), ("", "// ", ""), ("", "dnl ", "\n")):
+        text = before + "\n".join(sign + line for line in lines) + after
+        found = licences.find_licences(text)
+        assert [x["licence"] for x in found] == [licence], text
+        assert text[found[0]["start"]:].startswith(lines[0].split()[0]) or licence == "CC0-1.0"
+
+
+@pytest.mark.parametrize(("text", "want"), [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the LICENSE file", ["MIT"]),
+    ("Licensed under the MIT License\nmore text without a stop", ["MIT"]),
+    ("Foo is released under the 3-clause BSD license", ["BSD-3-Clause"]),
+    ("Distributed under the Simplified BSD License.", ["BSD-2-Clause"]),
+    ("governed by a BSD-style license that can be found in the LICENSE file.", ["BSD"]),
+    ("Released under the ISC license.", ["ISC"]), ("Released under the Unlicense.", ["Unlicense"]),
+    ("Licensed under CC0 1.0 Universal.", ["CC0-1.0"]), ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Available under the terms of the GPLv3 or later.", ["GPL-3"]), ("Licensed under the GNU GPL, version 2.", ["GPL-2"]),
+    ("Licensed under either of\n\n * Apache License, Version 2.0, (LICENSE-APACHE or a link)\n * MIT license (LICENSE-MIT)\n\nat your option.",
+     ["Apache-2.0", "MIT"]),
+    ("It is not licensed under the MIT License.", []), ("Many projects are released under the MIT License.", []),
+])
+def test_usual_wordings(text, want):
+    assert [x["licence"] for x in licences.find_licences(text)] == want
+
+
 def test_quality_tells_junk_from_text(spark, docs, nothing):
     good = [(i, "\n".join(invented(i * 10 + k, 12).capitalize() + "." for k in range(5))) for i in range(300)]
     junk = [(1000 + i, text) for i in range(20) for text in (
