@@ -41,6 +41,9 @@ NOT_CONTENT_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcru
                      "complementary", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav",
                      "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing",
                      "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Of these, what never wraps the page's text, and words that name a long part beside the text as well as a short one.
+NEVER_WRAPS = {"nav", "header", "footer", "aside", "head", "title", "menu"}
+REMARKS = {"word:comment", "word:comments", "word:disqus", "word:related", "word:replies"}
 STRENGTH = 8.0
 #: Shares of parent and child states on pages in general: articles often hold parts that are not content.
 USUAL_PAIRS = np.array([[0.25, 0.02], [0.30, 0.43]])
@@ -70,6 +73,7 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._shut_parts()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -81,10 +85,56 @@ class PageTree(HTMLParser):
         self._parts, self._linked = [], 0
 
     def _add(self, features: list[str], **values: str) -> None:
-        if any(PRIOR.get(f, 0) < 0 for f in self.nodes[self._open[-1]].features):
-            features.append(SHUT)
         self.nodes.append(Node(self._open[-1], features, **values))
 
+    def _shut_parts(self) -> None:
+        """Mark everything inside elements that are not content by their name.
+
+        Names such as has-sidebar or a form also stand on elements around the whole text. An element that holds the marked
+        article, or most of the text, therefore loses those names: its other features and its neighbours decide.
+        """
+        nodes = self.nodes
+        named = [any(PRIOR.get(f, 0) < 0 for f in n.features) for n in nodes]
+        if not any(named):
+            return
+        size, blocks, depth, remarks = ([0] * len(nodes) for _ in range(4))
+        for i in range(len(nodes) - 1, 0, -1):
+            if nodes[i].text and "linked:0" in nodes[i].features:
+                size[i], blocks[i] = len(nodes[i].text), 1
+            size[nodes[i].parent] += size[i]
+            blocks[nodes[i].parent] += blocks[i]
+        for i in range(1, len(nodes)):
+            depth[i] = depth[nodes[i].parent] + named[i]
+            remarks[i] = remarks[nodes[i].parent] + (named[i] and not REMARKS.isdisjoint(nodes[i].features))
+        # Comments and teasers may be marked as articles too, but stand inside more of such elements.
+        whole = min((i for i, n in enumerate(nodes) if n.tag in ARTICLE and size[i]), key=lambda i: (remarks[i], depth[i], -size[i]), default=0)
+        around, i = {whole}, whole
+        while i > 0:
+            i = nodes[i].parent
+            around.add(i)
+        if depth[whole]:  # is there more text beside that article, as open as it or less among comments?
+            free, other, beside = [True] * len(nodes), [False] * len(nodes), 0
+            for i, node in enumerate(nodes[1:], 1):
+                free[i] = free[node.parent] and (i in around or not named[i])
+                other[i] = other[node.parent] or i == whole or node.tag in NEVER_WRAPS
+                if node.text and not other[i] and (free[i] or remarks[i] < remarks[whole]):
+                    beside += size[i]
+            if beside >= size[whole]:
+                whole, around = 0, {0}
+        inside, shut = [False] * len(nodes), [False] * len(nodes)
+        inside[whole] = True
+        for i, node in enumerate(nodes[1:], 1):
+            inside[i] |= inside[node.parent]
+            if shut[node.parent]:
+                node.features.append(SHUT)
+                shut[i] = True
+            elif named[i]:
+                share = 0.9 if REMARKS.intersection(node.features) else 0.5
+                if i in around or (inside[i] and node.tag not in NEVER_WRAPS and blocks[i] > 1 and size[i] > share * size[whole]):
+                    node.features = [f for f in node.features if PRIOR.get(f, 0) >= 0]
+                else:
+                    shut[i] = True
+
     def _pop(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._counts[tag] -= 1

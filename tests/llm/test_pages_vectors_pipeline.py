@@ -28,6 +28,28 @@ def test_main_text(model):
     assert page_text.main_text("<div>" * 5000 + "deep", model) in ("", "deep")
 
 
+@pytest.mark.parametrize(("start", "end"), [
+    ("<body class='has-sidebar'>", "</body>"), ("<body class='single comments-open'><form action=x>", "</form></body>"),
+    ("<body><div class='elementor-widget'>", "</div></body>"), ("<body><form><div id='no-ads'><div class='widget'>", "</div></div></form></body>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_elements_around_the_text_do_not_hide_it(model, start, end, tag):
+    inner = f"<{tag}>{ARTICLE}</{tag}>"
+    remarks = "<div class='comments'><article class='comment'><p>Nice one.</p></article></div>"
+    wrapped = PAGE.format(inner + remarks).replace("<body>", start).replace("</body>", end)
+    assert page_text.main_text(wrapped, model) == WANT
+    around_text = PAGE.format(start.replace("<body", "<div") + inner + end.replace("</body>", "</div>") + remarks)
+    if tag != "div" or "comments" not in start:  # an unmarked part of a page that is named after comments holds comments
+        assert page_text.main_text(around_text, model) == WANT
+    assert page_text.main_text(PAGE.format(f"<main><div class='widget'>{inner}</div></main>"), model) == WANT
+
+
+def test_parts_beside_the_text_stay_hidden(model):
+    long = "<p>A remark of some length, longer than the text.</p>" * 9
+    for part in (f"<div class='comments'>{long}</div>", f"<footer>{long}</footer>", f"<aside><article>{long}</article></aside>"):
+        assert page_text.main_text(PAGE.format(f"<article>{ARTICLE}</article>{part}"), model) == WANT
+    assert page_text.main_text(PAGE.format(""), model) == ""
+
+
 def test_page_rows_keep_their_other_columns(spark, model):
     rows = [(1, "u", PAGE.format(f"<article>{ARTICLE}</article>"), "old"), (1, "u", None, None), (None, None, "", "x")]
     got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"), model)
