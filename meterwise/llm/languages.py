@@ -71,7 +71,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
 
 
 def train_language_model(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageModel | None:
-    """Fit on a sample of about ``fit_texts`` rows of each language, chosen by a hash of the row's ``doc_id``.
+    """Fit on a sample of about ``fit_texts`` rows of each language, chosen by a hash of ``doc_id`` and text.
 
     ``labelled`` has doc_id, text and lang; rows with a null or letterless text or a null lang take no part. None if no
     row is left. A row's text is read whole.
@@ -84,7 +84,7 @@ def train_language_model(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Lan
         return None
     spark = labelled.sparkSession
     shares = spark.createDataFrame([(k, min(1.0, fit_texts / n)) for k, n in counts.items()], "lang string, share double")
-    drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id", "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
     sample = (usable.join(F.broadcast(shares), "lang").where(drawn).select("text", "lang")
               .limit(4 * fit_texts * len(counts)).toPandas().sort_values(["lang", "text"]))
     return fit(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from meterwise.llm import nearest, page_text
+from meterwise.llm import languages, nearest, page_text
 from meterwise.llm.components import connected_components
 
 ARTICLE = "<h1>Title</h1><p>A first &amp; long\n paragraph, with <b>bold</b> words.</p><p>Short.</p>"
@@ -94,3 +94,16 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir):
         assert got.columns == docs.columns and 0 < got.count() <= docs.count()
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
     assert {"doc_id", "sequence_id", "offset"} <= set(corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir).columns)
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_language_stage_keeps_an_unlabelled_corpus(spark, lang):
+    rows = [(1, "Some text.", lang), (None, "Other words", lang), (2, "12 34!", lang), (3, None, lang), (4, "", lang)]
+    got = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.text for r in got.collect()) == ["Other words", "Some text."]
+
+
+def test_language_sample_of_rows_without_id(spark):
+    rows = [(None, f"{word} number {k}", word) for word in ("one", "two") for k in range(400)]
+    model = languages.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_texts=40)
+    assert model is not None and model.languages == ["one", "two"]
