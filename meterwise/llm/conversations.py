@@ -25,6 +25,9 @@ KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 COSTS = {KEEP: 0, REROLE: 3, DELETE: 4, INSERT: 3}
 #: An unfinished turn that stays costs this much more.
 UNFINISHED_COST = 3
+#: With two inserted turns and a deleted one, any survivor can follow any other's lead, so one that costs more than this
+#: above the cheapest can't win.
+SLACK = 2 * COSTS[INSERT] + COSTS[DELETE]
 BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 NOTHING, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {USER: "user", ASSISTANT: "assistant"}
@@ -76,7 +79,8 @@ class Repair:
                 if last not in best or option[:3] < best[last][:3]:
                     best[last] = option
         old = [step for _, step in self._survivors]
-        ranked = sorted(best.items(), key=lambda item: item[1][1:3])
+        least = min(option[0] for option in best.values())
+        ranked = sorted(((last, option) for last, option in best.items() if option[0] <= least + SLACK), key=lambda item: item[1][1:3])
         self._survivors = []
         for last, (cost, _, edits, step) in ranked:
             new = _Step(step, edits, last, turn)
