@@ -12,13 +12,14 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterwise.llm.tables import read_corpus
 
@@ -27,6 +28,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are cut into parts of about this many characters.
 PART_CHARS = 100_000
+#: Bytes of text or ids that a task works on at a time.
+CHUNK_BYTES = 2 << 20
 #: White space from this length on is encoded apart from the text around it.
 LONG_SPACE = 10_000
 
@@ -57,10 +60,18 @@ class Codec:
     """Encoder and decoder of one vocabulary, given by its rank file."""
 
     def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as lines:
+        self._ranks_path = ranks_path
+        self._split = self._encoding(SPLIT_PATTERN)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        with open(self._ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._single = tiktoken.Encoding("single", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(os.path.basename(self._ranks_path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _single(self) -> tiktoken.Encoding:
+        """Takes a whole text as one match; few corpora need it."""
+        return self._encoding(r"(?s:.+)")
 
     def encode(self, text: str) -> np.ndarray:
         parts = [(self._single if single else self._split).encode_to_numpy(part, disallowed_special=())
@@ -79,24 +90,29 @@ def _codec(ranks_path: str) -> Codec:
     return Codec(ranks_path)
 
 
-def _encoder(ranks_path: str) -> Callable[[Column], Column]:
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks_path)
-        for texts in batches:
-            ids = [codec.encode(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+def _in_chunks(column: str, add: Callable[[pa.Array], pa.Array], name: str) -> Callable:
+    """Add a column, made from another one, to a partition a few megabytes at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(batch.schema.get_field_index(column))
+            size = max(1, len(batch) * CHUNK_BYTES // max(1, values.nbytes))
+            for at in range(0, len(batch), size):
+                part = batch.slice(at, size)
+                yield pa.RecordBatch.from_arrays([*part.columns, add(values.slice(at, size))], names=[*batch.schema.names, name])
+    return run
+
+
+def _encoder(ranks_path: str) -> Callable[[pa.Array], pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [_codec(ranks_path).encode(text.as_py() or "") for text in texts]
+        flat = np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))
     return encode
 
 
-def _decoder(ranks_path: str) -> Callable[[Column], Column]:
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks_path)
-        for lists in batches:
-            yield pa.array([codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in lists], pa.binary())
+def _decoder(ranks_path: str) -> Callable[[pa.Array], pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([_codec(ranks_path).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in lists], pa.binary())
     return decode
 
 
@@ -111,7 +127,9 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     A null or empty text has no ids. Texts of any length are encoded as a whole would be. Rows are taken each on their own,
     so repeated rows and ids do no harm and an empty table stays empty. All other columns stay; one named ids is replaced.
     """
-    return docs.withColumn("ids", _encoder(ranks_path or default_ranks())(F.col("text").cast("string")))
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_in_chunks("text", _encoder(ranks_path or default_ranks()), "ids"),
+                           T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_ids(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -119,11 +137,13 @@ def decode_ids(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     No ids, or null, give no bytes; ids that the vocabulary lacks give null. All other columns stay.
     """
-    return tokens.withColumn("decoded", _decoder(ranks_path or default_ranks())(F.col("ids")))
+    tokens = tokens.drop("decoded")
+    return tokens.mapInArrow(_in_chunks("ids", _decoder(ranks_path or default_ranks()), "decoded"),
+                             T.StructType([*tokens.schema, T.StructField("decoded", T.BinaryType())]))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the bytes decoded from them."""
-    coded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text")))
+    coded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
