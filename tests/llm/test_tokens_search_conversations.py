@@ -128,13 +128,11 @@ def test_shared_terms_are_summed_once():
 
 
 def test_ranking_equals_sql(spark, small_dir, odd_dir):
-    with open(ranked_search.__file__.replace(".py", ".sql")) as f:
-        sql = f.read()
     for folder in (small_dir, odd_dir):
         con = duckdb.connect()
         for name in ("documents", "benchmark"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-        assert {tuple(r) for r in ranked_search.benchmark_ranking(spark, folder).collect()} == set(con.execute(sql).fetchall())
+        assert {tuple(r) for r in ranked_search.benchmark_ranking(spark, folder).collect()} == set(con.execute(ranked_search.RANKING_SQL).fetchall())
 
 
 # --- conversations
