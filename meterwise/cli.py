@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import allowances, assurance, billing, catalog, churn, loading, rating, reconciliation, retention, trends
+from .plans import allowances, assurance, billing, catalog, churn, closing, diagnosis, loading, rating, reconciliation, recovery, retention, trends
 from .session import build_session
 from .streaming import jobs as streams
 
@@ -46,6 +46,11 @@ JOBS = {
     "fault_injection": billing.fault_injection,
     "billing_gate": billing.billing_gate,
     "billing_gate_report": billing.billing_gate_report,
+    "month_end_close": closing.month_end_close,
+    "orphan_usage_recovery": recovery.orphan_usage_recovery,
+    "billing_correction_run": recovery.billing_correction_run,
+    "rating_error_diagnosis": diagnosis.rating_error_diagnosis,
+    "billing_date_fanout": diagnosis.billing_date_fanout,
     "plan_catalog": catalog.plan_catalog,
     "next_cheaper_plan": catalog.next_cheaper_plan,
     "customer_tenure": catalog.customer_tenure,
