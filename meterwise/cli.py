@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import allowances, assurance, billing, catalog, churn, closing, diagnosis, loading, rating, reconciliation, recovery, retention, trends
+from .plans import allowances, assurance, billing, catalog, churn, closing, diagnosis, history, loading, rating, reconciliation, recovery, retention, trends
 from .session import build_session
 from .streaming import jobs as streams
 
@@ -62,6 +62,8 @@ JOBS = {
     "star_schema_build": loading.star_schema_build,
     "load_validation_report": loading.load_validation_report,
     "churn_feature_table": churn.churn_feature_table,
+    "churn_feature_history": history.churn_feature_history,
+    "churn_backtest": history.churn_backtest,
     "signup_cohort_retention": churn.signup_cohort_retention,
     "monthly_churn_rate": churn.monthly_churn_rate,
     "churn_rate_by_plan": churn.churn_rate_by_plan,

@@ -64,14 +64,18 @@ def exact_deviation(money: Column) -> Column:
     return F.when(n > 1, F.sqrt(spread.cast("double") / (n * F.greatest(n - 1, F.lit(1)))))
 
 
-def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame, spark: SparkSession,
-                  period: BillingPeriod) -> DataFrame:
-    """Statistics over bill lines that match the customer, plan and date dimensions."""
+def matched_lines(billing: DataFrame, customers: DataFrame, tariffs: DataFrame, period: BillingPeriod) -> DataFrame:
+    """Bill lines that match the customer, plan and date dimensions."""
     plans = tariff_lookup(tariffs).select("plan_id")
-    dates = F.broadcast(date_dimension(spark, period).select(F.col("date").alias("bill_month")))
+    dates = F.broadcast(date_dimension(billing.sparkSession, period).select(F.col("date").alias("bill_month")))
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    lines = (billing.join(plans, "plan_id", "left_semi").join(dates, "bill_month", "left_semi")
-             .join(known, "customer_id", "left_semi"))
+    return (billing.join(plans, "plan_id", "left_semi").join(dates, "bill_month", "left_semi")
+            .join(known, "customer_id", "left_semi"))
+
+
+def billing_stats(billing: DataFrame, customers: DataFrame, tariffs: DataFrame, period: BillingPeriod) -> DataFrame:
+    """Statistics over the bill lines of each customer."""
+    lines = matched_lines(billing, customers, tariffs, period)
     kind = staged("charge_type")
     zero = F.lit(0)
     return lines.groupBy("customer_id").agg(
@@ -121,7 +125,7 @@ def churn_features(spark: SparkSession, raw: RawTables, as_of: dt.date | None =
             usage = lookup_join(raw.usage, ids, "customer_id", "left_semi")
             daily = daily_charges(rated_usage(usage, raw.tariffs), raw.customers)
     ustats = usage_stats(daily, anchor)
-    bstats = billing_stats(billing, raw.customers, raw.tariffs, spark, period)
+    bstats = billing_stats(billing, raw.customers, raw.tariffs, period)
     cat = plan_catalog(tariff_lookup(raw.tariffs)).select(
         F.col("plan_id").alias("base_plan_id"), F.col("tier").alias("plan_tier"), "plan_type", "monthly_rental")
     joined = (customers.join(cat, "base_plan_id", "left").join(ustats, "customer_id", "left")
