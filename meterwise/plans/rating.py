@@ -1,9 +1,8 @@
 """Usage rating jobs: the rated usage fact, and an idempotent merge of usage batches.
 
-The rated fact is partitioned by usage month. The merge keeps the target keyed by
-usage_id and partitioned by usage_id range: a batch replaces only the ranges it touches
-(read, merged, checkpointed, then swapped in at commit), so merging a batch again, or
-resuming after a stop, leaves exactly one row per usage_id.
+The rated fact is partitioned by usage month. The merge keeps a table keyed by usage_id: each batch
+appends its rows and the newest row of an id wins, so merging a batch again, or resuming after a
+stop, leaves exactly one row per usage_id.
 """
 
 from __future__ import annotations
@@ -12,14 +11,16 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import month_start
 from ..operators.usage import rated_usage
 from ..sources.raw import RawTables
-from ..sources.storage import job_dir, materialize, publish_table, read_table, replace_partitions
+from ..sources.schemas import MONEY, RAW_SCHEMAS
+from ..sources.storage import job_dir, publish_table
+from ..sources.versions import MergedTable
 
 RATED_COLUMNS = ["usage_id", "customer_id", "usage_date", "event_type", "units", "plan_id", "expected_charge"]
-ID_RANGE_WIDTH = 1 << 20
 
 
 def usage_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,36 +33,23 @@ def usage_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return published.select(*RATED_COLUMNS)
 
 
-def _target_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def rated_table(spark: SparkSession, target: str) -> MergedTable:
+    """The rated usage table at ``target``, keyed by usage_id."""
+    schema = T.StructType([*RAW_SCHEMAS["fact_usage"], T.StructField("expected_charge", MONEY)])
+    return MergedTable(spark, target, schema, ["usage_id"])
 
 
-def merge_usage_batch(spark: SparkSession, batch: DataFrame, tariffs: DataFrame, target: str,
-                      id_range_width: int = ID_RANGE_WIDTH) -> None:
-    """Merge one batch of usage rows into ``target`` by usage_id: replace if present, else insert."""
-    rated = (rated_usage(batch.dropDuplicates(["usage_id"]), tariffs).select(*RATED_COLUMNS)
-             .withColumn("id_range", F.floor(F.col("usage_id") / F.lit(id_range_width)).cast("long")))
-    if _target_exists(spark, target):
-        touched = rated.select("id_range").distinct()
-        current = (spark.read.schema(rated.schema).parquet(target)
-                   .join(F.broadcast(touched), "id_range", "left_semi")
-                   .join(rated.select("usage_id"), "usage_id", "left_anti")
-                   .select(*rated.columns))
-        merged = materialize(current.unionByName(rated))
-    else:
-        merged = rated
-    replace_partitions(merged, target, ["id_range"])
+def merge_usage_batch(batch: DataFrame, tariffs: DataFrame, table: MergedTable) -> None:
+    """Merge one batch of usage rows into ``table`` by usage_id: replace if present, else insert."""
+    table.merge(rated_usage(batch.dropDuplicates(["usage_id"]), tariffs))
 
 
 def rated_usage_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 5,
-                       seed: int = 7, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
+                       seed: int = 7) -> DataFrame:
     """Merge the usage table in consecutive usage_id batches, in shuffled order with one batch
     merged twice, and return the target: one row per distinct usage_id."""
     raw = RawTables(spark, data_dir)
-    target = job_dir(spark, "rated_usage_upsert", out_dir, data_dir)
+    table = rated_table(spark, job_dir(spark, "rated_usage_upsert", out_dir, data_dir))
     bounds = raw.usage.agg(F.min("usage_id"), F.max("usage_id")).first()
     lo, hi = bounds[0], bounds[1]
     if lo is not None:
@@ -72,8 +60,5 @@ def rated_usage_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         order.append(order[0])
         for a, b in order:
             batch = raw.usage.where((F.col("usage_id") >= a) & (F.col("usage_id") <= b))
-            merge_usage_batch(spark, batch, raw.tariffs, target, id_range_width)
-    like = rated_usage(raw.usage, raw.tariffs).select(*RATED_COLUMNS)
-    if lo is None:
-        return like.limit(0)
-    return read_table(spark, target, like)
+            merge_usage_batch(batch, raw.tariffs, table)
+    return table.read()

@@ -29,7 +29,8 @@ from ..functions.labels import is_code
 from ..functions.rules import first_match
 from ..operators.usage import monthly_expected, rated_usage
 from ..sources.raw import RawTables
-from ..sources.storage import job_dir, publish_table, read_table, replace_partitions
+from ..sources.storage import job_dir, publish_table
+from ..sources.versions import VersionedTables, read_months
 
 DEFAULT_TOLERANCE = Decimal("5.00")
 SUM_MONEY = T.DecimalType(22, 2)
@@ -96,9 +97,9 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | No
     return publish_table(recon, job_dir(spark, "revenue_reconciliation", out_dir), partition_by=["m"])
 
 
-def reconcile_month(spark: SparkSession, data_dir: str, month: dt.date, target: str,
+def reconcile_month(spark: SparkSession, data_dir: str, month: dt.date, store: VersionedTables,
                     tolerance: Decimal = DEFAULT_TOLERANCE, rated_path: str | None = None) -> None:
-    """Recompute one month on the whole input and replace only that month in ``target``.
+    """Recompute one month on the whole input and publish only that month in ``store``.
 
     Both inputs are filtered to the month before aggregating; the filters reach the
     Parquet scans. With ``rated_path`` (the rated usage table, partitioned by usage month)
@@ -113,11 +114,9 @@ def reconcile_month(spark: SparkSession, data_dir: str, month: dt.date, target:
         usage = raw.usage.where((F.col("usage_date") >= lo) & (F.col("usage_date") < hi))
         rated = rated_usage(usage, raw.tariffs)
     recon = reconcile(rated, billing, tolerance)
-    if rated.isEmpty():
-        # A month that has lost all its usage has no rows that could replace the old ones.
-        recon.where("false").drop("m").write.mode("overwrite").parquet(f"{target}/m={month.isoformat()}")
-    else:
-        replace_partitions(recon, target, ["m"])
+    run = store.new_run()
+    recon.write.parquet(f"{run}/reconciliation")
+    store.publish(run, [month.isoformat()])
 
 
 def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -126,10 +125,10 @@ def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str
                                 period: BillingPeriod = DEFAULT_PERIOD, parallel_months: int = 6,
                                 rated_path: str | None = None) -> DataFrame:
     """Run the monthly replacement for each month of the period and return the target table."""
-    target = job_dir(spark, "reconciliation_month_upsert", out_dir, data_dir)
+    store = VersionedTables(spark, job_dir(spark, "reconciliation_month_upsert", out_dir, data_dir))
     months = months or [add_months(period.start, i) for i in range(period.months)]
-    # Each month replaces only its own partition, so different months run as concurrent Spark jobs.
-    # Repeated runs of one month go to later waves, so no two runs replace the same partition at once.
+    # Each month is published by itself, so different months run as concurrent Spark jobs.
+    # Repeated runs of one month go to later waves, so the later one counts.
     waves: list[list[dt.date]] = []
     seen: dict[dt.date, int] = {}
     for month in months:
@@ -140,7 +139,6 @@ def reconciliation_month_upsert(spark: SparkSession, data_dir: str, out_dir: str
         waves[wave].append(month)
     for wave_months in waves:
         with ThreadPoolExecutor(max_workers=min(parallel_months, len(wave_months))) as pool:
-            list(pool.map(lambda month: reconcile_month(spark, data_dir, month, target, tolerance, rated_path),
+            list(pool.map(lambda month: reconcile_month(spark, data_dir, month, store, tolerance, rated_path),
                           wave_months))
-    like = reconciliation_frame(spark, data_dir, tolerance)
-    return read_table(spark, target, like)
+    return read_months(store, "reconciliation", reconciliation_frame(spark, data_dir, tolerance), "m")

@@ -1,8 +1,8 @@
 """Where jobs write, and how they publish tables.
 
 Jobs write below the shared folder the cluster names in ``spark.checkpoint.dir`` unless
-the caller passes an explicit output folder. Publishing overwrites a whole table, or
-only the partitions present in the new data, so a rerun converges to the same result.
+the caller passes an explicit output folder. Publishing overwrites a whole table, so a
+rerun converges to the same result; `versions` keeps tables that change in parts.
 """
 
 from __future__ import annotations
@@ -29,16 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     return (configured or current).rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None, lasting: bool = False) -> str:
     """Folder of ``job`` below ``out_dir`` if given, else below this application's part of the shared folder.
 
     Jobs can share an ``out_dir``, and state that they keep there serves later applications too.
 
     Jobs that keep state between runs (stream checkpoints, merge targets, saved models,
     logs) pass their input folder as ``source``, so state built from one input is never
-    resumed against another.
+    resumed against another. What must outlive the application, such as a log, is ``lasting``.
     """
-    top = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/meterwise/{spark.sparkContext.applicationId}"
+    owner = "lasting" if lasting else spark.sparkContext.applicationId
+    top = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/meterwise/{owner}"
     base = f"{top}/{job}"
     if source:
         base = f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
@@ -60,16 +61,6 @@ def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df``; others stay.
-
-    Spark stages the new files and swaps the partition folders at job commit, so a run
-    stopped midway leaves the old partition in place rather than a partial one.
-    """
-    (df.sortWithinPartitions(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

@@ -4,8 +4,9 @@ A run writes its tables into a folder of its own and then publishes them: one em
 newest version of a part (a month, say, or the whole table). Creating a file is atomic wherever Spark can write, and nothing
 that readers use is ever overwritten or removed. A run that stops before it publishes leaves a folder that nobody reads.
 
-A version is either whole, and replaces all before it, or has changed rows only. `MergedTable` keeps rows by key that way: each
-batch appends its rows, the newest row of a key wins on reading, and a whole version now and then keeps reading fast.
+`MergedTable` keeps rows by key that way: each batch appends its rows, and the newest row of a key wins on reading. Batches are
+combined as they add up, eight at a time, then eight of those, so a table of n batches is read from a few folders and each row
+is rewritten only about log(n) times.
 
 Superseded runs stay on disk until the storage's own retention removes them.
 """
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ALL = "all"
-WHOLE, CHANGES = "whole", "changes"
+COMBINED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published version of a part."""
+    """A published version: it replaces all of its part from number ``since`` on, itself combined ``level`` times."""
     part: str
     number: int
-    kind: str
+    since: int
+    level: int
     run: str
 
 
@@ -47,34 +49,29 @@ class VersionedTables:
         """Folder for the tables of a new run."""
         return f"{self.folder}/runs/{uuid.uuid4().hex}"
 
-    def versions(self) -> list[Version]:
-        """All published versions, oldest first."""
-        files, pattern = self._path(f"{self.folder}/published/*/*")
+    def current(self, part: str = "*") -> dict[str, list[Version]]:
+        """For each part the versions that count, oldest first: the newest, and those before it that none has replaced."""
+        files, pattern = self._path(f"{self.folder}/published/{part}/*")
         found = []
         for status in files.globStatus(pattern) or ():
-            number, kind, run = status.getPath().getName().split("_")
-            found.append(Version(status.getPath().getParent().getName(), int(number), kind, f"{self.folder}/runs/{run}"))
-        return sorted(found, key=lambda v: (v.part, v.number, v.run))
+            number, since, level, run = status.getPath().getName().split("_")
+            found.append(Version(status.getPath().getParent().getName(), int(number), int(since), int(level), f"{self.folder}/runs/{run}"))
+        parts: dict[str, list[Version]] = {}
+        for version in sorted(found, key=lambda v: (v.number, v.run)):
+            parts[version.part] = [v for v in parts.get(version.part, []) if v.number < version.since] + [version]
+        return parts
 
-    def publish(self, run: str, parts: list[str] | tuple[str, ...] = (ALL,), kind: str = WHOLE) -> None:
-        """Make a finished run the newest version of ``parts``, each in one step."""
-        latest = {v.part: v.number for v in self.versions()}
+    def publish(self, run: str, parts: list[str] | tuple[str, ...] = (ALL,), since: int = 0, level: int = 0) -> None:
+        """Make a finished run the newest version of ``parts``, each in one step. It replaces versions from ``since`` on, or all."""
+        current = self.current()
         for part in parts:
-            files, marker = self._path(f"{self.folder}/published/{part}/{latest.get(part, 0) + 1:012d}_{kind}_{run.rsplit('/', 1)[-1]}")
+            number = current[part][-1].number + 1 if part in current else 1
+            files, marker = self._path(f"{self.folder}/published/{part}/{number:012d}_{since:012d}_{level}_{run.rsplit('/', 1)[-1]}")
             files.create(marker, False).close()
 
-    def current(self) -> dict[str, list[Version]]:
-        """For each part its newest whole version and the changes after it, oldest first."""
-        parts: dict[str, list[Version]] = {}
-        for version in self.versions():
-            if version.kind == WHOLE:
-                parts[version.part] = []
-            parts.setdefault(version.part, []).append(version)
-        return parts
-
 
 def read_months(store: VersionedTables, table: str, like: DataFrame, month: str) -> DataFrame:
-    """The published months of ``table``, which every run has partitioned by the date column ``month``."""
+    """The published months of ``table``, whose rows tell theirs in the date column ``month``."""
     runs: dict[str, list[str]] = {}
     for part, versions in store.current().items():
         runs.setdefault(versions[-1].run, []).append(part)
@@ -91,46 +88,46 @@ class MergedTable:
     Merging a batch again, or after a stop, gives the same table. One writer at a time; readers can read at any time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], partition_by: list[str] | None = None,
-                 compact_after: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], partition_by: list[str] | None = None):
         self.store = VersionedTables(spark, folder)
         self.schema = schema
         self.keys = keys
         self.partition_by = partition_by or []
-        self.compact_after = compact_after
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        run = self.store.new_run()
-        writer = rows.select(*self.schema.names).withColumn("_version", F.lit(number).cast("long"))
-        writer = writer.sortWithinPartitions(*self.partition_by) if self.partition_by else writer
-        writer.write.partitionBy(*self.partition_by).parquet(run)
-        self.store.publish(run, kind=kind)
 
     def merge(self, changes: DataFrame) -> None:
         """Add rows, or replace those with equal keys; ``changes`` has each key once."""
-        versions = self.store.current().get(ALL, [])
-        self._write(changes, versions[-1].number + 1 if versions else 1, CHANGES if versions else WHOLE)
-        if len(versions) >= self.compact_after:
-            self._write(self.read(), versions[-1].number + 2, WHOLE)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` in place of all earlier ones."""
-        versions = self.store.current().get(ALL, [])
-        self._write(rows, versions[-1].number + 1 if versions else 1, WHOLE)
+        versions = self._versions()
+        number = versions[-1].number + 1 if versions else 1
+        self._write(changes, number, number, 0)
+        while True:
+            last = self._versions()[-COMBINED_AT_ONCE:]
+            if len(last) < COMBINED_AT_ONCE or last[0].level != last[-1].level:
+                return
+            self._write(self._newest(last), last[-1].number + 1, last[0].number, last[0].level + 1)
 
     def read(self) -> DataFrame:
         """The newest row of each key; no rows before the first merge."""
+        return self._newest(self._versions())
+
+    def _versions(self) -> list[Version]:
+        return self.store.current(ALL).get(ALL, [])
+
+    def _write(self, rows: DataFrame, number: int, since: int, level: int) -> None:
+        run = self.store.new_run()
+        rows = rows.select(*self.schema.names).withColumn("_version", F.lit(number).cast("long"))
+        if self.partition_by:
+            rows = rows.sortWithinPartitions(*self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(run)
+        self.store.publish(run, since=since, level=level)
+
+    def _newest(self, versions: list[Version]) -> DataFrame:
         spark = self.store.spark
-        versions = self.store.current().get(ALL, [])
-        if not versions:
-            return spark.createDataFrame([], self.schema)
         stored = T.StructType([*self.schema, T.StructField("_version", T.LongType())])
-        rows = None
-        for version in versions:  # a partitioned table has one root folder, so each run is read by itself
-            part = spark.read.schema(stored).parquet(version.run).select(*stored.names)
-            rows = part if rows is None else rows.union(part)
-        if len(versions) == 1:
-            return rows.drop("_version")
+        rows = spark.createDataFrame([], stored)
+        for version in versions:
+            rows = rows.union(spark.read.schema(stored).parquet(version.run).select(*stored.names))
         others = [c for c in self.schema.names if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
-        return newest.select(*[F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in self.schema.names])
+        if len(versions) > 1:
+            newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
+            rows = newest.select(*self.keys, "_row.*")
+        return rows.select(*self.schema.names)

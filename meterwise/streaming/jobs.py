@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.raw import RawTables
 from ..sources.storage import job_dir
@@ -27,22 +26,19 @@ def _totals(spark: SparkSession, data_dir: str, job: str, by_month: bool, out_di
                              max_files_per_trigger)
     feeds.usage_totals_feed(stream, RawTables(spark, data_dir).tariffs, f"{base}/totals", f"{base}/_checkpoint",
                             by_month)
-    return spark.read.parquet(f"{base}/totals")
+    return feeds.totals_table(spark, f"{base}/totals", by_month).read()
 
 
 def usage_stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running usage totals per subscriber and day, late records included."""
-    t = _totals(spark, data_dir, "usage_stream_daily_totals", False, out_dir, source, max_files_per_trigger)
-    return t.select("customer_id", "usage_date", F.col("records").cast("long"), F.col("charge").cast("decimal(22,2)"))
+    return _totals(spark, data_dir, "usage_stream_daily_totals", False, out_dir, source, max_files_per_trigger)
 
 
 def usage_stream_monthly_expected(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Expected usage amount per customer and month, maintained as records arrive."""
-    t = _totals(spark, data_dir, "usage_stream_monthly_expected", True, out_dir, source, max_files_per_trigger)
-    return t.select("customer_id", "m", F.col("records").cast("long"), F.col("expected_amt").cast("decimal(22,2)"),
-                    F.col("last_usage_id").cast("long"))
+    return _totals(spark, data_dir, "usage_stream_monthly_expected", True, out_dir, source, max_files_per_trigger)
 
 
 def billing_stream_duplicate_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -51,7 +47,4 @@ def billing_stream_duplicate_alerts(spark: SparkSession, data_dir: str, out_dir:
     base = job_dir(spark, "billing_stream_duplicate_alerts", out_dir, source or data_dir)
     stream = feeds.read_feed(spark, source or feeds.default_source(data_dir, "fact_billing"), "fact_billing",
                              max_files_per_trigger)
-    alerts = feeds.duplicate_bill_alerts_feed(stream, f"{base}/state", f"{base}/_checkpoint")
-    if not feeds._exists(spark, alerts):
-        return spark.createDataFrame([], feeds.ALERT_SCHEMA)
-    return spark.read.schema(feeds.ALERT_SCHEMA).parquet(alerts).select(*feeds.ALERT_SCHEMA.fieldNames())
+    return feeds.duplicate_bill_alerts_feed(stream, f"{base}/state", f"{base}/_checkpoint")

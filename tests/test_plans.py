@@ -10,6 +10,7 @@ import pytest
 from meterwise.cli import JOBS
 from meterwise.plans import reconciliation, retention
 from meterwise.sources.raw import RawTables
+from meterwise.sources.versions import VersionedTables, read_months
 
 PLAIN = ["revenue_reconciliation", "detection_scorecard", "leakage_by_region_month", "customer_revenue_summary",
          "usage_mix_by_event_type_month", "rolling_usage_90_rows", "rolling_usage_90_days", "daily_charge_outliers",
@@ -54,16 +55,17 @@ def test_alert_log_keeps_one_row_per_date(spark, small_dir, scratch):
 
 
 def test_a_month_without_usage_loses_its_old_rows(spark, small_dir, scratch):
-    month, target = dt.date(2022, 2, 1), f"{scratch}/recon"
-    reconciliation.reconcile_month(spark, small_dir, month, target)
-    reconciliation.reconcile_month(spark, small_dir, dt.date(2022, 3, 1), target)
-    assert spark.read.parquet(target).where("m = date'2022-02-01'").count() > 0
+    month, store = dt.date(2022, 2, 1), VersionedTables(spark, f"{scratch}/recon")
+    like = reconciliation.reconciliation_frame(spark, small_dir)
+    reconciliation.reconcile_month(spark, small_dir, month, store)
+    reconciliation.reconcile_month(spark, small_dir, dt.date(2022, 3, 1), store)
+    assert read_months(store, "reconciliation", like, "m").where("m = date'2022-02-01'").count() > 0
     from meterwise.operators.usage import rated_usage
     raw = RawTables(spark, small_dir)
     rated_usage(raw.usage, raw.tariffs).selectExpr("*", "cast(trunc(usage_date, 'month') as date) as usage_month").where(
         "usage_month <> date'2022-02-01'").write.parquet(f"{scratch}/rated")
-    reconciliation.reconcile_month(spark, small_dir, month, target, rated_path=f"{scratch}/rated")
-    left = {r.m for r in spark.read.parquet(target).select("m").distinct().collect()}
+    reconciliation.reconcile_month(spark, small_dir, month, store, rated_path=f"{scratch}/rated")
+    left = {r.m for r in read_months(store, "reconciliation", like, "m").select("m").distinct().collect()}
     assert left == {dt.date(2022, 3, 1)}
 
 
