@@ -5,19 +5,10 @@
 binary value per group, so partial aggregation stays cheap), then recounts exactly the
 groups whose estimate is small, so small groups are exact and the exact pass only reads
 their (few) rows.
-
-``heavy_hitters`` is a mergeable Misra–Gries summary: each task keeps at most ``k``
-counters over its rows (vectorised per Arrow batch), so any key with more than N/(k+1)
-rows survives and each estimate is low by at most N/(k+1). Only the summaries (at most
-``k`` rows per task) are shuffled, never the per-key rows, so a key owning a third of the
-table costs nothing extra.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +28,3 @@ def approx_distinct_by(df: DataFrame, group_col: Column | str, value_col: str, o
              .groupBy("_g").agg(F.count_distinct("_v").alias("_exact")))
     return (est.join(exact, "_g", "left")
             .select(F.col("_g"), "records", F.coalesce("_exact", "_est").cast("long").alias(out_col)))
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, k: int) -> Iterator[pd.DataFrame]:
-    counters: pd.Series = pd.Series(dtype="int64")
-    for pdf in batches:
-        counts = pdf[key].value_counts(dropna=False)
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({key: counters.index.astype(object), "_count": counters.values.astype("int64")})
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
-    """(key, estimated count) for keys that may exceed N/(k+1) rows; estimates err low by ≤ N/(k+1)."""
-    key_type = df.schema[key].dataType.simpleString()
-    summaries = df.select(key).mapInPandas(lambda it: _misra_gries(it, key, k), f"{key} {key_type}, _count long")
-    return summaries.groupBy(key).agg(F.sum("_count").alias("estimated_count"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,7 @@ def raw_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return reduce(DataFrame.unionByName, counts)
 
 
-PADDED = r"^[ \t\u00a0]|[ \t\u00a0]$"
+PADDED = r"\A[ \t\u00a0]|[ \t\u00a0]\z"
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
@@ -119,33 +119,49 @@ class StarSchema:
                 .select("customer_key", "customer_id", "usage_date", "daily_charge"))
 
 
+def publish_star(star: StarSchema, folder: str) -> dict[str, DataFrame]:
+    """Write every table of the star schema, and how many rows each was given while it was written."""
+    by_month = {"fact_billing": "bill_month", "fact_usage_daily": "usage_date", "fact_usage": "usage_date"}
+    frames = {"dim_plan": star.dim_plan, "dim_date": star.dim_date, "dim_customer": star.dim_customer, "fact_billing": star.fact_billing(),
+              "fact_usage_daily": star.usage_daily(), "qa_anomaly_ledger": star.raw.ledger, "fact_usage": star.fact_usage()}
+    tables, counts = {}, []
+    for name, df in frames.items():
+        if name in by_month:
+            df = df.withColumn("month", month_start(by_month[name]))
+        seen = Observation()
+        counted = df.observe(seen, F.count(F.lit(1)).alias("written"))
+        tables[name] = publish_table(counted, f"{folder}/{name}", ["month"] if name in by_month else None)
+        counts.append((name, seen.get["written"]))
+    publish_table(star.raw.spark.createDataFrame(counts, "table_name string, written long"), f"{folder}/load_counts")
+    return tables
+
+
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Publish the star schema; return the usage fact."""
-    base = job_dir(spark, "star_schema_build", out_dir)
-    star = StarSchema(spark, data_dir, period)
-    publish_table(star.dim_plan, f"{base}/dim_plan")
-    publish_table(star.dim_date, f"{base}/dim_date")
-    publish_table(star.dim_customer, f"{base}/dim_customer")
-    publish_table(star.fact_billing().withColumn("month", month_start("bill_month")), f"{base}/fact_billing",
-                  partition_by=["month"])
-    publish_table(star.usage_daily(), f"{base}/fact_usage_daily")
-    publish_table(star.raw.ledger, f"{base}/qa_anomaly_ledger")
-    usage = publish_table(star.fact_usage().withColumn("month", month_start("usage_date")), f"{base}/fact_usage",
-                          partition_by=["month"])
-    return usage.drop("month")
+    tables = publish_star(StarSchema(spark, data_dir, period), job_dir(spark, "star_schema_build", out_dir))
+    return tables["fact_usage"].drop("month")
 
 
 # --- load validation ---------------------------------------------------------------------------------------
 
-def validation_checks(star: StarSchema) -> DataFrame:
-    raw = star.raw
+def validation_checks(raw: RawTables, folder: str) -> DataFrame:
+    """One row per check of the raw tables and the star schema as it lies in ``folder``.
+
+    Rows that a table has lost since it was written, or has too many, count as differences between the layers.
+    """
+    spark = raw.spark
+    counts = spark.read.parquet(f"{folder}/load_counts")
+    marts = {r.table_name: spark.read.parquet(f"{folder}/{r.table_name}") for r in counts.collect()}
+    written = reduce(DataFrame.union, [df.agg(F.count(F.lit(1)).alias("found")).select(F.lit(n).alias("table_name"), "found")
+                                       for n, df in marts.items()])
+    lost = written.join(counts, "table_name").agg(F.sum(F.abs(F.col("found") - F.col("written"))).alias("lost"))
     usage_rows = raw.usage.agg(F.count(F.lit(1)).alias("ru"))
     billing_rows = raw.billing.agg(F.count(F.lit(1)).alias("rb"))
-    mart_usage = star.fact_usage().agg(F.count(F.lit(1)).alias("mu"))
-    mart_billing = star.fact_billing().agg(F.count(F.lit(1)).alias("mb"))
-    cust_ids = star.dim_customer.select("customer_id").distinct().withColumn("_kc", F.lit(1))
-    plan_ids = broadcast_if_small(star.dim_plan.select("plan_id").distinct().withColumn("_kp", F.lit(1)))
+    mart_usage = marts["fact_usage"].agg(F.count(F.lit(1)).alias("mu"))
+    mart_billing = marts["fact_billing"].agg(F.count(F.lit(1)).alias("mb"))
+    cust_ids = marts["dim_customer"].select("customer_id").distinct().withColumn("_kc", F.lit(1))
+    plan_ids = broadcast_if_small(marts["dim_plan"].select("plan_id").distinct().withColumn("_kp", F.lit(1)))
     orphans = (lookup_join(raw.usage.select("customer_id", "plan_id"), cust_ids, "customer_id", "left")
                .join(plan_ids, "plan_id", "left")
                .agg(F.count(F.when(F.col("_kc").isNull() | F.col("_kp").isNull(), 1)).alias("orphans")))
@@ -153,11 +169,11 @@ def validation_checks(star: StarSchema) -> DataFrame:
     def dup(df: DataFrame, key: str) -> DataFrame:
         return df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("d"))
 
-    dups = (dup(star.dim_customer, "customer_key").crossJoin(dup(star.dim_plan, "plan_key").withColumnRenamed("d", "d2"))
-            .crossJoin(dup(star.dim_date, "date_key").withColumnRenamed("d", "d3"))
+    dups = (dup(marts["dim_customer"], "customer_key").crossJoin(dup(marts["dim_plan"], "plan_key").withColumnRenamed("d", "d2"))
+            .crossJoin(dup(marts["dim_date"], "date_key").withColumnRenamed("d", "d3"))
             .select((F.col("d") + F.col("d2") + F.col("d3")).alias("dim_dups")))
-    grain = star.dim_date.agg((F.count(F.lit(1)) - F.count_distinct("date")).alias("grain"))
-    date_counts = F.broadcast(star.dim_date.groupBy(F.col("date").alias("bill_month")).agg(F.count(F.lit(1)).alias("_m")))
+    grain = marts["dim_date"].agg((F.count(F.lit(1)) - F.count_distinct("date")).alias("grain"))
+    date_counts = F.broadcast(marts["dim_date"].groupBy(F.col("date").alias("bill_month")).agg(F.count(F.lit(1)).alias("_m")))
     fanout = (raw.billing.join(date_counts, "bill_month", "inner")
               .agg(F.count(F.when(F.col("_m") > 1, 1)).alias("fanout")))
     misaligned = raw.billing.agg(F.count(F.when(F.col("bill_month") != month_start("bill_month"), 1)).alias("mis"))
@@ -166,9 +182,9 @@ def validation_checks(star: StarSchema) -> DataFrame:
                    .select("customer_id", month_start("bill_month").alias("m")).distinct())
     overlap = usage_months.join(bill_months, ["customer_id", "m"], "left_semi").agg(F.count(F.lit(1)).alias("overlap"))
     one = reduce(DataFrame.crossJoin, [usage_rows, billing_rows, mart_usage, mart_billing, orphans, dups, grain,
-                                       fanout, misaligned, overlap])
+                                       fanout, misaligned, overlap, lost])
     checks = [
-        ("layer_counts", F.abs(F.col("ru") - F.col("mu")) + F.abs(F.col("rb") - F.col("mb"))),
+        ("layer_counts", F.abs(F.col("ru") - F.col("mu")) + F.abs(F.col("rb") - F.col("mb")) + F.col("lost")),
         ("orphan_usage", F.col("orphans")),
         ("dim_duplicates", F.col("dim_dups")),
         ("date_grain", F.col("grain")),
@@ -182,10 +198,13 @@ def validation_checks(star: StarSchema) -> DataFrame:
 
 
 def load_validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Check the loaded star schema and publish one row per check."""
-    report = validation_checks(StarSchema(spark, data_dir, period))
-    return publish_table(report, job_dir(spark, "load_validation_report", out_dir))
+                           period: BillingPeriod = DEFAULT_PERIOD, marts_dir: str | None = None) -> DataFrame:
+    """Check the star schema in ``marts_dir``, or one loaded for the purpose, and publish one row per check."""
+    folder = job_dir(spark, "load_validation_report", out_dir)
+    if marts_dir is None:
+        marts_dir = f"{folder}/marts"
+        publish_star(StarSchema(spark, data_dir, period), marts_dir)
+    return publish_table(validation_checks(RawTables(spark, data_dir), marts_dir), f"{folder}/report")
 
 
 def enforce_load_validation(report: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, in_period, month_start
 from ..functions.labels import is_code, staged
 from ..operators.calendar import date_dimension
-from ..operators.sketches import approx_distinct_by, heavy_hitters
+from ..operators.sketches import approx_distinct_by
 from ..operators.usage import daily_charges, rated_usage, rolling_by_days, rolling_by_rows
 from ..sources.raw import RawTables
 from .assurance import customer_labels
@@ -152,32 +152,28 @@ def approx_daily_charge_quantiles(spark: SparkSession, data_dir: str, accuracy:
             .select("segment", "days", *[F.col("_q")[i].cast(SUM_MONEY).alias(n) for i, n in enumerate(("p50", "p90", "p99"))]))
 
 
-def approx_top_usage_customers(spark: SparkSession, data_dir: str, top: int = 20, k: int = 2000) -> DataFrame:
-    """Subscribers producing the most usage records, from a mergeable heavy-hitter summary."""
-    usage = RawTables(spark, data_dir).usage
-    hh = heavy_hitters(usage, "customer_id", k)
-    return (hh.orderBy(F.col("estimated_count").desc(), F.col("customer_id").asc()).limit(top)
-            .select("customer_id", F.col("estimated_count").cast("long").alias("estimated_records")))
+def records_by_customer(usage: DataFrame) -> DataFrame:
+    """Usage records of each subscriber; counted in every task first, so a heavy account costs one row per task."""
+    return usage.groupBy("customer_id").agg(F.count(F.lit(1)).alias("estimated_records"))
+
 
+def approx_top_usage_customers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Subscribers producing the most usage records; the counts are exact."""
+    return (records_by_customer(RawTables(spark, data_dir).usage)
+            .orderBy(F.col("estimated_records").desc(), F.col("customer_id").asc()).limit(top))
 
-def fleet_usage_profile(spark: SparkSession, data_dir: str, min_share: float = 0.01, k: int = 2000) -> DataFrame:
+
+def fleet_usage_profile(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Daily usage of accounts holding at least ``min_share`` of all usage records (machine-to-machine
     fleets and other heavy accounts), with their share of each day's records.
-
-    Candidates come from the heavy-hitter summary (which never misses an account above
-    N/(k+1) records); their exact counts are then confirmed with a semi-join against at most
-    1/(share) candidate ids, so the heavy set is exact and the broadcast is bounded.
     """
     raw = RawTables(spark, data_dir)
     usage = raw.usage
     total = usage.count()
     if total == 0:
         return spark.createDataFrame([], "customer_id string, usage_date date, records long, charge decimal(22,2), day_share double")
-    slack = total / (k + 1)
-    candidates = (heavy_hitters(usage, "customer_id", k)
-                  .where(F.col("estimated_count") >= F.lit(min_share * total - slack)).select("customer_id"))
-    exact = (usage.join(F.broadcast(candidates), "customer_id", "left_semi").groupBy("customer_id")
-             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(min_share * total)).select("customer_id"))
+    # At most 1 / min_share accounts hold that much.
+    exact = records_by_customer(usage).where(F.col("estimated_records") >= F.lit(min_share * total)).select("customer_id")
     heavy = F.broadcast(exact)
     rated = rated_usage(usage.join(heavy, "customer_id", "left_semi"), raw.tariffs)
     daily = rated.groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("records"),

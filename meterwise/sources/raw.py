@@ -8,13 +8,12 @@ the optimizer, so filters and column pruning still reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import RAW_SCHEMAS
+from .storage import path_exists
 
 
 def conform_schema(df: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -34,21 +33,15 @@ def conform_schema(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     return df.select(*cols)
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Location of a raw table under ``data_dir``: ``<table>.parquet`` or a ``<table>`` folder."""
-    data_dir = data_dir.rstrip("/")
-    candidate = f"{data_dir}/{table}.parquet"
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return candidate
-    local = candidate.replace("file:", "", 1) if candidate.startswith("file:") else candidate
-    if os.path.exists(local):
-        return candidate
-    return f"{data_dir}/{table}"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Location of a raw table under ``data_dir``, on any file system: ``<table>.parquet`` or a ``<table>`` folder."""
+    folder = f"{data_dir.rstrip('/')}/{table}"
+    return f"{folder}.parquet" if path_exists(spark, f"{folder}.parquet") or not path_exists(spark, folder) else folder
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table by its declared schema."""
-    return conform_schema(spark.read.parquet(table_path(data_dir, table)), table)
+    return conform_schema(spark.read.parquet(table_path(spark, data_dir, table)), table)
 
 
 class RawTables:

@@ -13,7 +13,7 @@ def usage_stream_rating(spark: SparkSession, data_dir: str, out_dir: str | None
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rate usage as it arrives; return the rated table once the feed is drained."""
     base = job_dir(spark, "usage_stream_rating", out_dir, source or data_dir)
-    stream = feeds.read_feed(spark, source or feeds.default_source(data_dir, "fact_usage"), "fact_usage",
+    stream = feeds.read_feed(spark, source or feeds.default_source(spark, data_dir, "fact_usage"), "fact_usage",
                              max_files_per_trigger)
     feeds.rate_usage_feed(stream, RawTables(spark, data_dir).tariffs, f"{base}/rated_usage", f"{base}/_checkpoint")
     return feeds.read_rated(spark, f"{base}/rated_usage")
@@ -22,7 +22,7 @@ def usage_stream_rating(spark: SparkSession, data_dir: str, out_dir: str | None
 def _totals(spark: SparkSession, data_dir: str, job: str, by_month: bool, out_dir: str | None,
             source: str | None, max_files_per_trigger: int | None) -> DataFrame:
     base = job_dir(spark, job, out_dir, source or data_dir)
-    stream = feeds.read_feed(spark, source or feeds.default_source(data_dir, "fact_usage"), "fact_usage",
+    stream = feeds.read_feed(spark, source or feeds.default_source(spark, data_dir, "fact_usage"), "fact_usage",
                              max_files_per_trigger)
     feeds.usage_totals_feed(stream, RawTables(spark, data_dir).tariffs, f"{base}/totals", f"{base}/_checkpoint",
                             by_month)
@@ -45,6 +45,6 @@ def billing_stream_duplicate_alerts(spark: SparkSession, data_dir: str, out_dir:
                                     source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for bill lines repeating a fingerprint already billed that customer-month."""
     base = job_dir(spark, "billing_stream_duplicate_alerts", out_dir, source or data_dir)
-    stream = feeds.read_feed(spark, source or feeds.default_source(data_dir, "fact_billing"), "fact_billing",
+    stream = feeds.read_feed(spark, source or feeds.default_source(spark, data_dir, "fact_billing"), "fact_billing",
                              max_files_per_trigger)
     return feeds.duplicate_bill_alerts_feed(stream, f"{base}/state", f"{base}/_checkpoint")

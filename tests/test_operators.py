@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterwise.operators.ids import sequential_ids
 from meterwise.operators.joins import lookup_join
 from meterwise.operators.sampling import exact_size_sample, sample_size
-from meterwise.operators.sketches import approx_distinct_by, heavy_hitters
+from meterwise.operators.sketches import approx_distinct_by
 
 
 def skewed_rows(n=3000, seed=1):
@@ -73,20 +73,6 @@ def test_lookup_join_equals_plain_join(spark):
         assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.select(*split.columns).collect()))
 
 
-def test_heavy_hitters_bounds(spark):
-    rows = skewed_rows(6000)
-    df = spark.createDataFrame(rows, SCHEMA).repartition(6)
-    k = 50
-    est = {r.customer_id: r.estimated_count for r in heavy_hitters(df, "customer_id", k).collect()}
-    exact = Counter(r[1] for r in rows)
-    n = len(rows)
-    for key, count in exact.items():
-        if count > n / (k + 1):
-            assert key in est
-        if key in est:
-            assert count - n / (k + 1) <= est[key] <= count
-
-
 def test_approx_distinct_exact_when_small(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, SCHEMA)
