@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.shingles import frugal
 from meterwise.llm.tables import read_corpus
 from meterwise.sources.storage import materialize
 
@@ -71,6 +72,7 @@ def _scanner(items: list[tuple[str, str]], window: int) -> Callable[[Column], Co
     kept: list[Passages] = []
 
     @F.arrow_udf(FOUND)
+    @frugal
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passages = kept[0] if kept else Passages(items, window)
         kept[:] = [passages]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.shingles import chunks, text_bytes
+from meterwise.llm.shingles import chunks, frugal, text_bytes
 from meterwise.llm.tables import read_corpus
 
 UNKNOWN = "und"
@@ -94,6 +94,7 @@ def _classifier(model: LanguageModel) -> Callable[[Column], Column]:
     shared = SparkSession.active().sparkContext.broadcast((model.languages, model.weights, model.bias))
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @frugal
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, weights, bias = shared.value
         names = pa.array(languages)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
-from meterwise.llm.shingles import mix, shingle_sets
+from meterwise.llm.shingles import frugal, mix, shingle_sets
 from meterwise.llm.tables import read_corpus
 from meterwise.operators.joins import broadcast_if_small
 from meterwise.sources.storage import materialize
@@ -156,13 +156,14 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of two nodes allow the similarity; no pair that reaches it is refused."""
     total = F.col("n") + F.col("other_n")
-    bits = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"other_s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     return bits * (100 + percent) <= total * (100 - percent)
 
 
 def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
     """Size, name and sketch of each text's set, and the signatures of the first turn."""
     @F.arrow_udf("struct<n:bigint,node:bigint,signatures:array<bigint>,sketch:array<bigint>>")
+    @frugal
     def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sizes, nodes, found, sketches = [], [], [], []
@@ -180,6 +181,7 @@ def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
 def _signer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
     """Name and all signatures of each text's set."""
     @F.arrow_udf("struct<node:bigint,signatures:array<bigint>>")
+    @frugal
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             nodes, found = [], []
@@ -208,12 +210,12 @@ def _text_key() -> Column:
 
 def _link_roots(members: DataFrame, texts: DataFrame, similar: Callable[[Column, Column], Column], percent: int,
                 roots: DataFrame | None, every_pair: bool) -> DataFrame | None:
-    """(node, root) for all nodes linked so far, from (signature, node, n, s0, s1 ...) rows and earlier ``roots``."""
+    """(node, root) for all nodes linked so far, from (signature, node, n, sketch) rows and earlier ``roots``."""
     tested = None
     for all_pairs in (False, True) if every_pair else (False,):
         now = members.withColumn("root", F.col("node")) if roots is None else (
             members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        facts = ["node", "root", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]]
+        facts = ["node", "root", "n", "sketch"]
         if not all_pairs:
             partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(every_pair)).alias("order"), *facts)).alias("p"))
             partner = partner.select("signature", *[F.col(f"p.{c}").alias(f"other_{c}") for c in facts])
@@ -277,7 +279,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         # One document for each candidate node is read again for its whole text.
         chosen = materialize(sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
                              .agg(F.min(F.struct("text_key", "doc_id", "n", "sketch")).alias("d")).select("node", "d.*"))
-        members = materialize(members.join(chosen.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "node"))
+        members = materialize(members.join(chosen.select("node", "n", "sketch"), "node"))
         again = docs.withColumn("text_key", _text_key()).alias("t").join(
             broadcast_if_small(chosen.select("node", "text_key", "doc_id")).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
         texts = materialize(again.select("c.node", "t.text").dropDuplicates(["node"]))

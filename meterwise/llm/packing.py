@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.shingles import chunks, text_bytes
+from meterwise.llm.shingles import chunks, frugal, text_bytes
 from meterwise.llm.tables import read_corpus
 from meterwise.sources.storage import materialize
 
@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 50_000
 #: Texts are encoded together up to about this many bytes.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Encoder:
@@ -96,6 +96,7 @@ def _cut(total: int, size: int) -> list[tuple[int, int]]:
 
 
 def _pieces(ranks_path: str, size: int, end_id: int, with_ids: bool) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(ranks_path)
         for batch in batches:
