@@ -12,6 +12,7 @@ import bisect
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Split pattern of the byte-level vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own token; where a text has its name, that is this token.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 50_000
 #: Texts are encoded together up to about this many bytes.
@@ -44,10 +47,11 @@ class Encoder:
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
-        self._sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        self._sizes[list(ranks.values())] = [len(token) for token in ranks]
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self._encode = partial(encoding.encode, allowed_special="all")
+        sizes = {rank: len(token) for token, rank in ranks.items()} | {rank: len(name) for name, rank in SPECIAL.items()}
+        self._sizes = np.zeros(max(sizes) + 1, dtype=np.int64)
+        self._sizes[list(sizes)] = list(sizes.values())
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word with a blank before it, and how many each word has."""

@@ -152,9 +152,11 @@ def score_quality(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> DataFrame:
         return docs.withColumns({"score": F.lit(0.0), "keep": F.lit(False)})
     good = estimate_labels(patterns)
     share = min(1.0, train_texts / sum(patterns.values()))
-    drawn = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
+    drawn = F.pmod(F.xxhash64(F.lit("quality"), "doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
     sample = sorted(map(tuple, votes.where(drawn).select("text", "votes").limit(4 * train_texts).collect()))
-    weights = train_scorer([t for t, _ in sample], [good[v] for _, v in sample]) if sample else np.zeros(BINS + 1)
+    if not sample:  # copies are drawn together, so of very few different rows none may be
+        sample = [tuple(r) for r in votes.select("text", "votes").limit(train_texts).collect()]
+    weights = train_scorer([t for t, _ in sample], [good[v] for _, v in sample])
     return (docs.withColumn("score", F.when(filled, _scorer(weights)(F.col("text"))).otherwise(0.0))
             .withColumn("keep", F.col("score") >= 0.5))
 

@@ -31,7 +31,7 @@ def odd_texts() -> list[str | None]:
     near = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in range(0, 40, 3)]
     shared = [f"{invented(100 + k, 12)}\n  A Shared LINE \n{invented(200 + k, 5)}\n" for k in range(12)]
     return [None, "", " \n\t ", "one", "One two", "Ünï cödé\n\nx", *["copy of a text " * 5] * 6, " ".join(base), *near, *shared,
-            invented(7, 30_000), invented(8, 120), "it's 10  +  20 = 30?!  \n <|endoftext|>", "123 456"]
+            invented(7, 30_000), invented(8, 120), "it's 10  +  20 = 30?!  \n <|endoftext|>", "123 456", "one <|endoftext|> two<|endoftext|>three <|endoftext|"]
 
 
 @pytest.fixture(scope="module")
@@ -125,7 +125,6 @@ def test_passages_equal_brute_force(spark, nothing, automaton_words):
 def test_packing_keeps_every_token_once(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     pieces = packing.tokenize_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken", with_ids=True)
     want = collections.Counter()
     for r in docs.collect():
@@ -279,3 +278,12 @@ def test_quality_tells_junk_from_text(spark, docs, nothing):
     odd = quality.score_quality(docs).collect()
     assert len(odd) == docs.count() and all(not r.keep for r in odd if not (r.text or "").strip())
     assert quality.score_quality(nothing).count() == 0
+
+
+def test_quality_of_documents_without_ids(spark):
+    good = ["\n".join(invented(i * 10 + k, 12).capitalize() + "." for k in range(5)) for i in range(200)]
+    junk = [" ".join(w + "$$$" for w in invented(i, 50).split()) for i in range(60)]
+    frame = spark.createDataFrame([(None, t) for t in good + junk], "doc_id long, text string")
+    kept = {r.text for r in quality.score_quality(frame, train_texts=100).where("keep").collect()}
+    assert len(kept & set(good)) >= 190 and len(kept & set(junk)) <= 3
+    assert quality.score_quality(spark.createDataFrame([(None, "word " * 60)] * 50, frame.schema), train_texts=5).where("keep").count() == 0
