@@ -25,28 +25,28 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
 
     Lines compare by their keys (trimmed, A-Z in lower case); keys shorter than ``min_chars`` never go. A null or
     empty text is one empty line and becomes the empty text. Each row counts as a document of its own, also when
-    rows or ids repeat or an id is null. All other columns stay; columns named n_lines or n_dropped are replaced.
+    rows or ids repeat or an id is null. All other columns stay; columns named n_lines or n_dropped are replaced. An
+    empty table stays empty. A text of any length is one row; its cost grows with its number of lines.
     """
     docs = docs.drop("n_lines", "n_dropped")
     row_key = [F.xxhash64("doc_id"), F.xxhash64("text"), F.hash("text", "doc_id")]
-    # Each document sends every different key once, as a hash, so long lines cost no more than short ones.
-    hashes = F.transform(F.array_distinct(F.filter(_keys(F.col("text")), lambda k: F.length(k) >= min_chars)),
-                         lambda k: F.xxhash64(k, F.lit(min_chars)))
-    sent = (docs.where(F.length("text") > 0)
-            .select(*[k.alias(f"_k{i}") for i, k in enumerate(row_key)], F.explode(hashes).alias("_line")))
-    common = sent.groupBy("_line").count().where(F.col("count") >= min_documents).select("_line")
-    drops = (sent.join(common, "_line").groupBy("_k0", "_k1", "_k2").agg(F.collect_set("_line").alias("_drops")))
+    names = [f"_k{i}" for i in range(len(row_key))]
+    # Lines travel as hashes, so long ones cost no more than short ones; a key that is too short has none.
+    hashes = F.transform(_keys(F.col("text")), lambda k: F.when(F.length(k) >= min_chars, F.xxhash64(k, F.lit(min_chars))))
+    written = docs.where(F.length("text") > 0)
+    common = (written.select(F.explode(F.array_distinct(F.array_compact(hashes))).alias("_line"))
+              .groupBy("_line").count().where(F.col("count") >= min_documents).select("_line"))
+    # The row's key is taken before its lines are spread, or each line would hash the whole text again.
+    drops = (written.select(*[k.alias(n) for k, n in zip(row_key, names, strict=True)], hashes.alias("_lines"))
+             .select(*names, F.posexplode("_lines").alias("_at", "_line")).join(common, "_line").groupBy(*names).agg(F.collect_set("_at").alias("_drops")))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keep = F.transform(F.arrays_zip(lines.alias("line"), _keys(F.coalesce("text", F.lit(""))).alias("key")), lambda x: x)
-    joined = docs.withColumns({f"_k{i}": k for i, k in enumerate(row_key)}).join(drops, ["_k0", "_k1", "_k2"], "left")
-    kept = F.filter(keep, lambda x: ~((F.length(x["key"]) >= min_chars) & F.array_contains(
-        F.col("_drops"), F.xxhash64(x["key"], F.lit(min_chars)))))
-    whole = F.col("_drops").isNull()
-    return (joined
+    # array_except looks numbers up in a hash set, so the work grows with the number of lines only.
+    kept = F.transform(F.array(lines), lambda line: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("_drops")), lambda at: F.get(line, at)), "\n"))[0]
+    return (docs.withColumns(dict(zip(names, row_key, strict=True))).join(drops, names, "left")
             .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("_kept", F.when(~whole, F.transform(kept, lambda x: x["line"])))
-            .withColumn("n_dropped", F.when(whole, 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
-            .withColumn("text", F.when(whole, F.coalesce("text", F.lit(""))).otherwise(F.array_join("_kept", "\n")))
+            .withColumn("n_dropped", F.coalesce(F.array_size("_drops"), F.lit(0)).cast("long"))
+            .withColumn("text", F.when(F.col("_drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept))
             .select(*docs.columns, "n_lines", "n_dropped"))
 
 

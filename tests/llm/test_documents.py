@@ -157,6 +157,40 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
     assert {r.lang_pred for r in languages.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_more_languages_than_landmarks(spark, monkeypatch):
+    monkeypatch.setattr(languages, "MAX_FIT_TEXTS", 2400)
+    alphabets = ["".join(chr(0x4E00 + 6 * k + j) for j in range(6)) for k in range(600)]
+    rows = [(10 * k + i, invented(10 * k + i, 30, alphabets[k]), f"l{k}") for k in range(600) for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    model = languages.train_language_model(frame.where("doc_id % 10 < 5"))
+    assert len(model.languages) > 570 and len(model.weights) == 2
+    assert languages.identify_languages(frame.where("doc_id % 10 = 5"), model).where("lang_pred is null or not score between 0 and 1").count() == 0
+
+
+def test_identifiers_need_two_patterns_and_spread_until_nothing_is_new(spark):
+    # Made-up values: one frequent pattern alone tells nothing. Along the chain, two patterns each tell a tenth as many new values.
+    rows = [("often", f"v{k}", "email") for k in range(500)] + [("often", "single", None)]
+    size = [20_000, 2000, 200, 20, 2]
+    for step in range(4):
+        for side in "ab":
+            rows += [(f"{side}{step}", f"s{step}-{k}", None if step else "email") for k in range(size[step])]
+            rows += [(f"{side}{step}", f"s{step + 1}-{k}", None) for k in range(size[step + 1])]
+    found = personal_data.identifiers_by_context(spark.createDataFrame(rows, "context string, value string, kind string")).collect()
+    assert {r.value for r in found} == {f"s{step}-{k}" for step in range(1, 5) for k in range(size[step])} and len(found) == 2222
+
+
+def test_long_texts_of_many_identifiers_and_lines(spark):
+    # Made-up addresses; work that grew with the square of the text would take many minutes here.
+    words = [f"a{k}@b.org" if k % 50 == 0 else str(k) for k in range(60_000)]
+    text = " ".join(words)
+    found = personal_data.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().base
+    assert [text[s.start : s.end] for s in found if s.kind == "email"] == words[::50]
+    common = "\n".join(f"line {k}" for k in range(60_000))
+    rows = [(k, common + f"\nown {k}\n{common}") for k in range(10)]
+    got = lines.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got) == [(k, f"own {k}", 120_001, 120_000) for k in range(10)]
+
+
 def test_identifiers_with_fixed_formats_and_by_context(spark, nothing):
     # All identifiers are made up for the test.
     texts = [None, "", "a@b.co, x@y@z.org_q@w.de", "1.2.3.4.5 999.1.1.1 010.0.0.255", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
