@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import allowances, assurance, billing, catalog, churn, closing, diagnosis, history, loading, rating, reconciliation, recovery, retention, trends
+from .plans import advice, allowances, assurance, billing, catalog, churn, closing, diagnosis, history, loading, rating, reconciliation, recovery, retention, review, trends
 from .session import build_session
 from .streaming import jobs as streams
 
@@ -51,6 +51,10 @@ JOBS = {
     "billing_correction_run": recovery.billing_correction_run,
     "rating_error_diagnosis": diagnosis.rating_error_diagnosis,
     "billing_date_fanout": diagnosis.billing_date_fanout,
+    "clean_bill_recovery": review.clean_bill_recovery,
+    "reconciliation_tolerance_curve": review.reconciliation_tolerance_curve,
+    "revenue_bridge": review.revenue_bridge,
+    "plan_optimization": advice.plan_optimization,
     "plan_catalog": catalog.plan_catalog,
     "next_cheaper_plan": catalog.next_cheaper_plan,
     "customer_tenure": catalog.customer_tenure,
