@@ -40,8 +40,6 @@ class LanguageModel:
     languages: list[str]
     weights: list[np.ndarray]  # factors of the matrix n-gram bins x languages
     bias: np.ndarray
-    #: Texts that score lower resemble none of the languages.
-    lowest: float = 0.0
 
     def scores(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of scaled presence: the place of the best language, and its share of all languages' outputs."""
@@ -89,10 +87,7 @@ def fit(packed: list[bytes], languages: list[str], landmarks: int = LANDMARKS, r
     moved = features - centre
     solved = np.linalg.solve(moved.T @ moved + ridge * len(packed) * np.eye(moved.shape[1]), moved.T @ (goal - bias))
     factors = [marks.T, (half @ solved).astype(np.float32)]
-    model = LanguageModel(names, [factors[0] @ factors[1]] if len(names) <= len(marks) else factors, bias - centre @ solved)
-    # The fit favours its own texts, so others get a wide margin below the weakest of them.
-    model.lowest = min(float(model.scores(rows(i, i + BATCH_ROWS))[1].min()) for i in starts) / 2
-    return model
+    return LanguageModel(names, [factors[0] @ factors[1]] if len(names) <= len(marks) else factors, bias - centre @ solved)
 
 
 def _packer() -> Callable[[Column], Column]:

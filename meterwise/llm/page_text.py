@@ -184,7 +184,7 @@ class PageTree(HTMLParser):
 @dataclass
 class ContentModel:
     """Log odds of features, and agree[parent][child]: how much likelier than by chance two states meet."""
-    weights: dict[str, float] = field(default_factory=lambda: dict(PRIOR))
+    weights: dict[str, float] = field(default_factory=lambda: PRIOR | LOOKS)
     agree: tuple[tuple[float, float], tuple[float, float]] = ((1.7, 0.2), (0.7, 1.3))
 
 
@@ -192,6 +192,12 @@ PRIOR = ({f"tag:{t}": -STRENGTH for t in NOT_CONTENT_TAGS} | {f"word:{w}": -STRE
          | {f"tag:{t}": STRENGTH for t in ARTICLE} | {SHUT: -STRENGTH})
 
 
+#: What a text block looks like, for pages of which none marks its article: sentences and headings make the text, links don't.
+#: Short blocks say little themselves; their parent, and through it their neighbours, decide.
+LOOKS = ({"sentence:True": 1.5, "linked:1": -2.0, "linked:2": -4.0, "in:p": 1.5, "in:h1": 1.5, "in:h2": 1.0, "in:h3": 1.0,
+          "in:blockquote": 1.0, "in:pre": 1.0} | {f"length:{n}": 0.5 * (n - 5) for n in range(6, 10)})
+
+
 def marginals(nodes: list[Node], model: ContentModel) -> list[float]:
     """Probability of being content for every node, by sum-product over the tree."""
     (r00, r01), (r10, r11) = model.agree

@@ -54,7 +54,7 @@ def test_page_rows_keep_their_other_columns(spark, model):
     rows = [(1, "u", PAGE.format(f"<article>{ARTICLE}</article>"), "old"), (1, "u", None, None), (None, None, "", "x")]
     got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"), model)
     assert sorted(r.text for r in got.collect()) == ["", "", WANT]
-    assert page_text.train_content_model(got.limit(0)).weights == page_text.PRIOR
+    assert page_text.train_content_model(got.limit(0)) == page_text.ContentModel()
 
 
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
@@ -107,3 +107,19 @@ def test_language_sample_of_rows_without_id(spark):
     rows = [(None, f"{word} number {k}", word) for word in ("one", "two") for k in range(400)]
     model = languages.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_texts=40)
     assert model is not None and model.languages == ["one", "two"]
+
+
+def test_pages_without_any_mark():
+    usual = page_text.fit([PAGE.format(f"<div>{ARTICLE}</div>")] * 5)
+    assert usual.weights == page_text.ContentModel().weights
+    assert page_text.main_text(PAGE.format(f"<div>{ARTICLE}</div>"), usual) == WANT
+
+
+def test_neighbours_decide_about_blocks_that_say_nothing_themselves():
+    text = "".join(f"<p>A sentence that is long enough to be the text of a page, number {k}.</p>" for k in range(4))
+    links = "".join(f"<div><a href=x>Some linked words {k}</a></div>" for k in range(4))
+    page = f"<body><div>{text}Plain words</div><div>{links}Other words</div></body>"
+    usual = page_text.ContentModel()
+    assert page_text.main_text(page, usual).split("\n\n")[4:] == ["Plain words"]
+    alone = page_text.ContentModel(agree=((1.0, 1.0), (1.0, 1.0)))  # no message says anything
+    assert "Plain words" not in page_text.main_text(page, alone)
