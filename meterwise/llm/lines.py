@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.tables import read_corpus
+from meterwise.sources.storage import materialize
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
+#: So many of the most frequent lines are looked up without a shuffle by line.
+HOT_LINES = 1000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -34,11 +37,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     # Lines travel as hashes, so long ones cost no more than short ones; a key that is too short has none.
     hashes = F.transform(_keys(F.col("text")), lambda k: F.when(F.length(k) >= min_chars, F.xxhash64(k, F.lit(min_chars))))
     written = docs.where(F.length("text") > 0)
-    common = (written.select(F.explode(F.array_distinct(F.array_compact(hashes))).alias("_line"))
-              .groupBy("_line").count().where(F.col("count") >= min_documents).select("_line"))
+    common = materialize(written.select(F.explode(F.array_distinct(F.array_compact(hashes))).alias("_line"))
+                         .groupBy("_line").count().where(F.col("count") >= min_documents))
     # The row's key is taken before its lines are spread, or each line would hash the whole text again.
-    drops = (written.select(*[k.alias(n) for k, n in zip(row_key, names, strict=True)], hashes.alias("_lines"))
-             .select(*names, F.posexplode("_lines").alias("_at", "_line")).join(common, "_line").groupBy(*names).agg(F.collect_set("_at").alias("_drops")))
+    places = (written.select(*[k.alias(n) for k, n in zip(row_key, names, strict=True)], hashes.alias("_lines"))
+              .select(*names, F.posexplode("_lines").alias("_at", "_line")).where("_line is not null"))
+    # The most frequent lines are told by a broadcast of a few; under a name of its own, each of their places then goes anywhere.
+    hot = common.orderBy(F.desc("count"), "_line").limit(HOT_LINES).select("_line", F.lit(True).alias("_hot"))
+    drops = (places.join(F.broadcast(hot), "_line", "left")
+             .withColumn("_line", F.when(F.col("_hot"), F.xxhash64(*names, "_at")).otherwise(F.col("_line")))
+             .join(common.select("_line", F.lit(True).alias("_common")), "_line", "left").where("_hot or _common")
+             .groupBy(*names).agg(F.collect_set("_at").alias("_drops")))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     # array_except looks numbers up in a hash set, so the work grows with the number of lines only.
     kept = F.transform(F.array(lines), lambda line: F.array_join(F.transform(

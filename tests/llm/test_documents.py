@@ -84,7 +84,9 @@ def test_deleted_ranges_find_sets_that_differ_in_one_element():
     assert np.bitwise_count(near_duplicates.sketch(full) ^ near_duplicates.sketch(less)).sum() == 1
 
 
-def test_common_lines_equal_brute_force(docs, nothing):
+@pytest.mark.parametrize("hot_lines", [1000, 1, 0])
+def test_common_lines_equal_brute_force(docs, nothing, monkeypatch, hot_lines):
+    monkeypatch.setattr(lines, "HOT_LINES", hot_lines)
     rows = docs.collect()
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(ASCII_LOWER)
     seen = collections.Counter(k for r in rows for k in {key(x) for x in (r.text or "").split("\n")} if k)
