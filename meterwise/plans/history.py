@@ -149,7 +149,8 @@ def scores_at(history: DataFrame, customers: DataFrame, cutoff: dt.date) -> Data
     # The forest samples by partition and position, so it is repeatable only on rows in a fixed order.
     rows = past.repartition(counts[0] // ROWS_PER_PARTITION + 1, "customer_key").sortWithinPartitions("customer_key", *INPUTS)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, minInstancesPerNode=5)
-    model = forest.fit(assembler.transform(rows))
+    # A fitted forest holds a summary with its session, which tasks can't always receive; a copy holds none.
+    model = forest.fit(assembler.transform(rows)).copy()
     return model.transform(now).select("customer_key", "label", vector_to_array("probability")[1].alias("score"))
 
 

@@ -7,6 +7,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from meterwise.plans import history
@@ -30,6 +31,17 @@ def test_rank_quality_equals_all_pairs(spark):
         assert r.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
 
 
+def test_scores_in_a_session_that_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    cutoff, k = dt.date(2022, 10, 1), F.col("id")
+    left = F.when(k % 4 == 0, F.lit(dt.date(2022, 8, 9)))
+    people = spark.range(200).select(k.alias("customer_key"), F.lit(dt.date(2022, 1, 5)).alias("signup_date"),
+                                     left.isNotNull().alias("churn_flag"), left.alias("churn_date"))
+    past = spark.range(200).select(k.alias("customer_key"), F.explode(F.array(F.lit(dt.date(2022, 7, 1)), F.lit(cutoff))).alias("as_of"),
+                                   *[(k % 7).alias(c) for c in history.INPUTS])
+    assert history.scores_at(past, people, cutoff).where("score between 0 and 1").count() == 150
+
+
 def test_later_data_changes_no_score_and_months_update_alone(spark, data_root, scratch):
     cutoff = dt.date(2022, 10, 1)
     raw = RawTables(spark, f"{data_root}/sf0.001")
