@@ -20,6 +20,7 @@ from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, add_months, mont
 from ..functions.labels import is_code
 from ..operators.customers import active_customer_months, distinct_customers
 from ..operators.ids import sequential_ids
+from ..operators.joins import tasks_for
 from ..operators.tariffs import rate_usage
 from ..operators.usage import daily_charges
 from ..sources.raw import RawTables
@@ -42,9 +43,10 @@ LATEST = ["rental_last_month", "avg_rental_earlier", "days_last_month"]
 
 def month_figures(raw: RawTables, months: list[dt.date] | None = None, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Usage and bills of each known subscriber and month, as figures that add up over months."""
-    usage = rate_usage(raw.usage.where(in_months("usage_date", months)), raw.tariffs)
+    records = raw.usage.where(in_months("usage_date", months))
+    usage = rate_usage(records, raw.tariffs)
     charge = F.col("daily_charge").cast("decimal(16,2)")
-    used = daily_charges(usage, raw.customers).groupBy("customer_id", month_start("usage_date").alias("m")).agg(
+    used = daily_charges(usage, raw.customers, tasks_for(records)).groupBy("customer_id", month_start("usage_date").alias("m")).agg(
         F.count(F.lit(1)).alias("days"), F.count("daily_charge").alias("charged_days"), F.sum(charge).alias("charge"),
         F.sum(charge * charge).alias("squares"), F.max("daily_charge").alias("top_charge"))
     lines = matched_lines(raw.billing.where(in_months("bill_month", months)), raw.customers, raw.tariffs, period)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import DEFAULT_PERIOD, BillingPeriod, in_period, month_start
 from ..functions.labels import is_code, staged
 from ..operators.calendar import date_dimension
+from ..operators.joins import tasks_for
 from ..operators.sketches import approx_distinct_by
 from ..operators.usage import daily_charges, rated_usage, rolling_by_days, rolling_by_rows
 from ..sources.raw import RawTables
@@ -22,7 +23,7 @@ from .reconciliation import SUM_MONEY
 
 
 def known_daily(raw: RawTables) -> DataFrame:
-    return daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers)
+    return daily_charges(rated_usage(raw.usage, raw.tariffs), raw.customers, tasks_for(raw.usage))
 
 
 def rolling_usage_90_rows(spark: SparkSession, data_dir: str, rows: int = 90) -> DataFrame:

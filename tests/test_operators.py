@@ -9,10 +9,12 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from meterwise.operators import joins
 from meterwise.operators.ids import sequential_ids
 from meterwise.operators.joins import lookup_join
 from meterwise.operators.sampling import exact_size_sample, sample_size
 from meterwise.operators.sketches import approx_distinct_by
+from meterwise.operators.usage import daily_charges
 
 
 def skewed_rows(n=3000, seed=1):
@@ -119,3 +121,14 @@ def test_sequential_ids_fast_path_for_distinct_rows(spark):
     a = {tuple(r[:4]): r.seq for r in sequential_ids(base.repartition(5), ["id"], distinct_rows=True).collect()}
     b = {tuple(r[:4]): r.seq for r in sequential_ids(base, ["id"]).collect()}
     assert a == b and sorted(a.values()) == list(range(1, len(rows) + 1))
+
+
+def test_daily_charges_hold_few_rows_in_each_partition(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    customer = F.concat(F.lit("c"), F.pmod("id", F.lit(500)).cast("string")).alias("customer_id")
+    rated = spark.range(5000).select(customer, F.date_add(F.lit("2022-01-01").cast("date"), F.floor(F.col("id") / 1000).cast("int")).alias("usage_date"),
+                                     F.lit(2).cast("decimal(12,2)").alias("expected_charge"))
+    known = spark.range(900).select(F.concat(F.lit("c"), F.pmod("id", F.lit(450)).cast("string")).alias("customer_id"))
+    daily = daily_charges(rated, known).withColumn("p", F.spark_partition_id()).collect()
+    assert len(daily) == 450 * 5 and {r.daily_charge for r in daily} == {4}
+    assert max(Counter(r.p for r in daily).values()) < 250
