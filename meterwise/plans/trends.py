@@ -58,12 +58,14 @@ def daily_usage_trend(spark: SparkSession, data_dir: str, period: BillingPeriod
 def usage_mix_by_event_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly usage volume and charge by staged event type and subscriber segment."""
     raw = RawTables(spark, data_dir)
-    rated = rated_usage(raw.usage, raw.tariffs)
-    per_customer = (rated.groupBy(month_start("usage_date").alias("month_start"), staged("event_type").alias("event_type"),
-                                  "customer_id")
+    tasks, by = tasks_for(raw.usage), ["month_start", "event_type", "customer_id"]
+    rated = rated_usage(raw.usage, raw.tariffs).select(month_start("usage_date").alias("month_start"), staged("event_type").alias("event_type"),
+                                                       "customer_id", "units", "expected_charge")
+    per_customer = (rated.repartition(tasks, *by).groupBy(*by)
                     .agg(F.count(F.lit(1)).alias("records"), F.sum("units").alias("units"),
-                         F.sum("expected_charge").alias("charge")))
-    labelled = per_customer.join(customer_labels(raw.customers).select("customer_id", "segment"), "customer_id", "left")
+                         F.sum("expected_charge").alias("charge")).repartition(tasks, "customer_id"))
+    labels = customer_labels(raw.customers.repartition(tasks, "customer_id")).select("customer_id", "segment")
+    labelled = per_customer.join(labels, "customer_id", "left")
     return (labelled.groupBy("month_start", "event_type", "segment")
             .agg(F.sum("records").cast("long").alias("records"), F.sum("units").cast(T.DecimalType(20, 3)).alias("units"),
                  F.sum("charge").cast(SUM_MONEY).alias("charge"), F.count_distinct("customer_id").alias("customers")))
