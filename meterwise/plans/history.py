@@ -44,16 +44,16 @@ LATEST = ["rental_last_month", "avg_rental_earlier", "days_last_month"]
 def month_figures(raw: RawTables, months: list[dt.date] | None = None, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Usage and bills of each known subscriber and month, as figures that add up over months."""
     records = raw.usage.where(in_months("usage_date", months))
-    usage = rate_usage(records, raw.tariffs)
+    usage, tasks = rate_usage(records, raw.tariffs), tasks_for(records)
     charge = F.col("daily_charge").cast("decimal(16,2)")
-    used = daily_charges(usage, raw.customers, tasks_for(records)).groupBy("customer_id", month_start("usage_date").alias("m")).agg(
+    used = daily_charges(usage, raw.customers, tasks).groupBy("customer_id", month_start("usage_date").alias("m")).agg(
         F.count(F.lit(1)).alias("days"), F.count("daily_charge").alias("charged_days"), F.sum(charge).alias("charge"),
         F.sum(charge * charge).alias("squares"), F.max("daily_charge").alias("top_charge"))
     lines = matched_lines(raw.billing.where(in_months("bill_month", months)), raw.customers, raw.tariffs, period)
     billed = lines.groupBy("customer_id", month_start("bill_month").alias("m")).agg(
         F.count_distinct("bill_month").alias("bill_dates"), F.count("billed_amount").alias("priced_lines"), F.sum("billed_amount").alias("billed"),
         F.sum(F.when(is_code("charge_type", "RENTAL"), F.col("billed_amount"))).alias("rental"))
-    both = used.join(billed, ["customer_id", "m"], "full")
+    both = used.repartition(tasks, "customer_id", "m").join(billed.repartition(tasks, "customer_id", "m"), ["customer_id", "m"], "full")
     return both.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MONTH_FIGURES])
 
 
@@ -74,6 +74,7 @@ def month_end_features(figures: DataFrame, customers: DataFrame, period: Billing
     ends = active_customer_months(distinct_customers(customers), period, keep=("customer_key", "signup_date"))
     ends = ends.withColumn("as_of", F.add_months("month_start", 1)).withColumn("_month", month_index("as_of")).drop("month_start")
     rows = ends.unionByName(figures.withColumn("_month", month_index("m")).drop("m"), allowMissingColumns=True)
+    rows = rows.repartition(tasks_for(figures), "customer_id")
     by_month = Window.partitionBy("customer_id").orderBy("_month")
     before, recent = by_month.rangeBetween(Window.unboundedPreceding, -1), by_month.rangeBetween(-3, -1)
     earlier, last = by_month.rangeBetween(Window.unboundedPreceding, -4), by_month.rangeBetween(-1, -1)
