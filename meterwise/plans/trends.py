@@ -19,6 +19,7 @@ from ..operators.sketches import approx_distinct_by
 from ..operators.usage import daily_charges, rated_usage, rolling_by_days, rolling_by_rows
 from ..sources.raw import RawTables
 from .assurance import customer_labels
+from .churn import exact_mean
 from .reconciliation import SUM_MONEY
 
 
@@ -117,7 +118,7 @@ def daily_charge_outliers(spark: SparkSession, data_dir: str, min_days: int = 10
     """Customer-days whose charge is far above that subscriber's own usual daily level."""
     daily = known_daily(RawTables(spark, data_dir))
     charge = F.col("daily_charge").cast("double")
-    stats = daily.groupBy("customer_id").agg(F.count("daily_charge").alias("_n"), F.avg(charge).alias("mean_charge"),
+    stats = daily.groupBy("customer_id").agg(F.count("daily_charge").alias("_n"), exact_mean(F.col("daily_charge")).alias("mean_charge"),
                                              F.stddev_samp(charge).alias("sd_charge"))
     joined = daily.join(stats, "customer_id", "inner")
     cond = (F.col("_n") >= min_days) & (F.col("sd_charge") > 0) & (charge > F.col("mean_charge") + z * F.col("sd_charge"))
