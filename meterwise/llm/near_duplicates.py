@@ -11,6 +11,9 @@ a small part of all signatures joins most groups. The second turn takes all sign
 occur in two components. Within a signature, nodes are first compared with one common partner; only those that this
 leaves in different components are compared with each other, so a large group of near copies costs few comparisons and yet
 no link that could join two components is missed.
+
+Most sets that share a signature are unrelated. Signatures therefore travel without the facts about their sets, and only
+texts whose sketches allow a link are read again.
 """
 
 from __future__ import annotations
@@ -43,6 +46,13 @@ FIRST_TURN_PART = 16
 WORD_CHARS = 6
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
+#: Bits of the signature filter for each signature, and the binary logarithm of the most bits it may have (16 MB).
+FILTER_BITS = 16
+FILTER_MOST = 27
+#: The part of a signature that tells whether it may occur twice; it takes less room than a signature and its node.
+FOLDED = (1 << 40) - 1
+#: Pairs of texts that are compared at a time, so that a worker holds few of them twice.
+COMPARED_PAIRS = 256
 
 
 @dataclass(frozen=True)
@@ -178,8 +188,24 @@ def _indexer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
     return index
 
 
-def _signer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
-    """Name and all signatures of each text's set."""
+def _signature_filter(shared: DataFrame) -> np.ndarray:
+    """A bit for each of ``shared``'s signatures, folded to a bounded number of bits; some other signatures pass too."""
+    size = 1 << min(FILTER_MOST, max(6, (FILTER_BITS * shared.count()).bit_length()))
+    slot = F.pmod("signature", F.lit(size))
+    words = shared.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(signature, {size}) % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, dtype=np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _passing(signed: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slot = signed & np.uint64(64 * len(bits) - 1)
+    return signed[(bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+
+
+def _signer(words: int, spaces: list[Space], bits: np.ndarray | None = None) -> Callable[[Column], Column]:
+    """Name and signatures of each text's set: all, or those that pass a filter."""
     @F.arrow_udf("struct<node:bigint,signatures:array<bigint>>")
     @frugal
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -187,7 +213,8 @@ def _signer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
             nodes, found = [], []
             for elements in shingle_sets(texts, words):
                 nodes.append(_node(elements))
-                found.append(signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most]))
+                signed = signatures(elements, [s for s in spaces if s.least <= len(elements) <= s.most])
+                found.append(signed if bits is None else _passing(signed, bits))
             yield pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), _longs(found)], ["node", "signatures"])
     return sign
 
@@ -195,12 +222,16 @@ def _signer(words: int, spaces: list[Space]) -> Callable[[Column], Column]:
 def _comparer(words: int, percent: int) -> Callable[[Column, Column], Column]:
     """Whether the sets of two texts reach the similarity."""
     @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(shingle_sets(left, words), shingle_sets(right, words), strict=True):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
+    @frugal
+    def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right in batches:
+            out = []
+            for k in range(0, len(left), COMPARED_PAIRS):
+                some = (shingle_sets(texts.slice(k, COMPARED_PAIRS), words) for texts in (left, right))
+                for a, b in zip(*some, strict=True):
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    out.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.array(out, pa.bool_())
     return similar
 
 
@@ -208,32 +239,53 @@ def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _link_roots(members: DataFrame, texts: DataFrame, similar: Callable[[Column, Column], Column], percent: int,
+def _candidates(now: DataFrame, sets: DataFrame, percent: int, all_pairs: bool, seed: bool) -> DataFrame:
+    """Pairs (a, b) of nodes with a common signature and different roots that may link, from (signature, node, root) rows."""
+    facts = ["n", "sketch"]
+    if all_pairs:
+        # Two nodes alone with a signature have been compared as partners.
+        mixed = (now.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("nodes"))
+                 .where("x <> y and nodes > 2"))
+        now = now.join(mixed.select("signature"), "signature").join(sets, "node")
+        other = now.select(F.col("signature").alias("_signature"), *[F.col(c).alias(f"other_{c}") for c in ("node", "root", *facts)])
+        # The condition is part of the join: of a large group only pairs that may link leave it.
+        return now.join(other, (F.col("signature") == F.col("_signature")) & (F.col("node") < F.col("other_node"))
+                        & (F.col("root") != F.col("other_root")) & _may_link(percent)).select(
+                            F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("order"), "node", "root")).alias("p"))
+    pairs = (now.join(partner, "signature").where("root <> p.root")
+             .select("node", F.col("p.node").alias("other_node")).distinct())
+    others = sets.select(F.col("node").alias("other_node"), *[F.col(c).alias(f"other_{c}") for c in facts])
+    return pairs.join(sets, "node").join(others, "other_node").where(_may_link(percent)).select(
+        F.col("node").alias("a"), F.col("other_node").alias("b"))
+
+
+def _texts_of(nodes: DataFrame, chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of ``nodes``; one document for each is read again."""
+    wanted = broadcast_if_small(materialize(chosen.join(nodes, "node", "semi").select("node", "text_key", "doc_id")))
+    again = docs.withColumn("text_key", _text_key()).alias("t").join(
+        wanted.alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
+    return materialize(again.select("c.node", "t.text").dropDuplicates(["node"]))
+
+
+def _link_roots(members: DataFrame, chosen: DataFrame, docs: DataFrame, similar: Callable[[Column, Column], Column], percent: int,
                 roots: DataFrame | None, every_pair: bool) -> DataFrame | None:
-    """(node, root) for all nodes linked so far, from (signature, node, n, sketch) rows and earlier ``roots``."""
+    """(node, root) for all nodes linked so far, from (signature, node) rows and earlier ``roots``.
+
+    ``chosen`` has one document of ``docs`` for each node, with the size and sketch of its set.
+    """
     tested = None
     for all_pairs in (False, True) if every_pair else (False,):
         now = members.withColumn("root", F.col("node")) if roots is None else (
             members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        facts = ["node", "root", "n", "sketch"]
-        if not all_pairs:
-            partner = now.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(every_pair)).alias("order"), *facts)).alias("p"))
-            partner = partner.select("signature", *[F.col(f"p.{c}").alias(f"other_{c}") for c in facts])
-        else:
-            mixed = now.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-            now = now.join(mixed.select("signature"), "signature")
-            partner = now.select("signature", *[F.col(c).alias(f"other_{c}") for c in facts])
-        # The condition is part of the join: of a large group only pairs that may link leave it.
-        once = F.col("node") < F.col("other_node") if all_pairs else F.lit(True)
-        pairs = (now.join(partner.withColumnRenamed("signature", "_signature"), (F.col("signature") == F.col("_signature")) & once
-                          & (F.col("root") != F.col("other_root")) & _may_link(percent))
-                 .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
+        pairs = _candidates(now, chosen.select("node", "n", "sketch"), percent, all_pairs, every_pair)
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "anti")
+            pairs = pairs.join(tested, ["a", "b"], "anti").join(tested.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "anti")
         pairs = materialize(pairs)
         if pairs.isEmpty():
             continue
         tested = pairs if tested is None else tested.union(pairs)
+        texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), chosen, docs)
         # Few nodes are partners of many, so the second side is mostly small.
         partners = texts.join(broadcast_if_small(pairs.select(F.col("b").alias("node")).distinct()), "node", "semi")
         links = materialize(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("_a")), "a")
@@ -264,26 +316,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     size = F.greatest(F.lit(1), F.length("text") / WORD_CHARS)
     sizes = docs.where("text is not null").groupBy(F.floor(F.log2(size)).cast("int").alias("k")).count().collect()
     spaces = plan_spaces({r["k"]: r["count"] for r in sizes}, percent)
-    index, sign, similar = _indexer(words, spaces), _signer(words, spaces), _comparer(words, percent)
+    index, similar = _indexer(words, spaces), _comparer(words, percent)
     sets = materialize(docs.withColumn("_s", index(F.col("text"))).select("doc_id", _text_key().alias("text_key"), "_s.*"))
     roots = None
     for last in (False, True):
-        signed = docs.select(sign(F.col("text")).alias("_s")).select("_s.*") if last else sets.select("node", "signatures")
-        if roots is not None:
-            signed = signed.join(broadcast_if_small(roots), "node", "left")
-        root = F.col("node") if roots is None else F.coalesce("root", "node")
-        signed = signed.select("node", root.alias("root"), F.explode("signatures").alias("signature"))
-        shared = materialize(signed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-                             .select("signature"))
-        members = materialize(signed.join(broadcast_if_small(shared), "signature").select("signature", "node").distinct())
-        # One document for each candidate node is read again for its whole text.
+        def signed(sign: Callable[[Column], Column], last: bool = last, roots: DataFrame | None = roots) -> DataFrame:
+            found = docs.select(sign(F.col("text")).alias("_s")).select("_s.*") if last else sets.select("node", "signatures")
+            if roots is not None:
+                found = found.join(broadcast_if_small(roots), "node", "left")
+            root = F.col("node") if roots is None else F.coalesce("root", "node")
+            return found.select("node", root.alias("root"), F.explode("signatures").alias("signature"))
+
+        # Few signatures occur twice; only these are sent with their nodes.
+        twice = materialize(docs.select(F.explode(_signer(words, spaces)(F.col("text"))["signatures"]).alias("signature")).select(
+            F.col("signature").bitwiseAND(FOLDED).alias("signature")).groupBy("signature").count().where("count > 1").select("signature")) if last else None
+        shared = materialize(signed(_signer(words, spaces, _signature_filter(twice) if last else None)).groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+                             .where("x <> y").select("signature"))
+        # Shared signatures can be too many to broadcast. With the filter, few others are sent to meet them.
+        again = _signer(words, spaces, _signature_filter(shared) if last else None)
+        members = materialize(signed(again).join(broadcast_if_small(shared), "signature").select("signature", "node").distinct())
         chosen = materialize(sets.join(members.select("node").distinct(), "node", "semi").groupBy("node")
                              .agg(F.min(F.struct("text_key", "doc_id", "n", "sketch")).alias("d")).select("node", "d.*"))
-        members = materialize(members.join(chosen.select("node", "n", "sketch"), "node"))
-        again = docs.withColumn("text_key", _text_key()).alias("t").join(
-            broadcast_if_small(chosen.select("node", "text_key", "doc_id")).alias("c"), F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id"))
-        texts = materialize(again.select("c.node", "t.text").dropDuplicates(["node"]))
-        roots = _link_roots(members, texts, similar, percent, roots, every_pair=last)
+        roots = _link_roots(members, chosen, docs, similar, percent, roots, every_pair=last)
     if roots is None:
         roots = docs.sparkSession.createDataFrame([], "node long, root long")
     named = sets.select("doc_id", "text_key", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

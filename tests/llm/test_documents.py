@@ -84,6 +84,20 @@ def test_deleted_ranges_find_sets_that_differ_in_one_element():
     assert np.bitwise_count(near_duplicates.sketch(full) ^ near_duplicates.sketch(less)).sum() == 1
 
 
+def test_only_shared_signatures_and_likely_links_go_on(spark):
+    signed = np.random.default_rng(5).integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    shared = spark.createDataFrame([(int(s),) for s in signed[:1000].view(np.int64)], "signature long")
+    passed = near_duplicates._passing(signed, near_duplicates._signature_filter(shared))
+    assert set(signed[:1000].tolist()) <= set(passed.tolist()) and len(passed) < 4000
+    # Nodes 1 and 2 nearly agree; 3 only shares their signature.
+    sets = [np.arange(200, dtype=np.uint64), np.arange(201, dtype=np.uint64), np.arange(500, 700, dtype=np.uint64)]
+    facts = spark.createDataFrame([(i, len(s), near_duplicates.sketch(s).view(np.int64).tolist()) for i, s in enumerate(sets, 1)],
+                                  "node long, n long, sketch array<long>")
+    now = spark.createDataFrame([(7, i, i) for i in (1, 2, 3)], "signature long, node long, root long")
+    found = {tuple(sorted(r)) for every in (False, True) for r in near_duplicates._candidates(now, facts, 80, every, False).collect()}
+    assert found == {(1, 2)}
+
+
 @pytest.mark.parametrize("hot_lines", [1000, 1, 0])
 def test_common_lines_equal_brute_force(docs, nothing, monkeypatch, hot_lines):
     monkeypatch.setattr(lines, "HOT_LINES", hot_lines)
