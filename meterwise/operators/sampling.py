@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
 from .ids import sequential_ids
 
 COPY_CHUNK = 1 << 16
@@ -51,7 +52,8 @@ def exact_size_sample(df: DataFrame, rate: float | Decimal, seed: int, columns:
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most 65,536 buckets, so this single-partition window is bounded.
     w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select("_b", F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    # Kept, as it is read twice and each time would send all rows between tasks again.
+    cum = materialize(counts.select("_b", F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(Window.partitionBy()).alias("_total")))
     total_row = cum.select(F.max("_total")).first()
     n = int(total_row[0] or 0)
     k = sample_size(n, rate) if size is None else min(int(size), n)

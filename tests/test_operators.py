@@ -132,3 +132,15 @@ def test_daily_charges_hold_few_rows_in_each_partition(spark, monkeypatch):
     daily = daily_charges(rated, known).withColumn("p", F.spark_partition_id()).collect()
     assert len(daily) == 450 * 5 and {r.daily_charge for r in daily} == {4}
     assert max(Counter(r.p for r in daily).values()) < 250
+
+
+def test_a_sample_reads_its_input_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        read.add(1)
+        return x
+
+    rows = spark.range(400).select(F.udf(seen, "long")("id").alias("x"))
+    assert exact_size_sample(rows, 0.1, seed=3).count() == 40
+    assert read.value <= 2 * 400  # once to find the last bucket, once to rank
