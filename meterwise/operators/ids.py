@@ -58,6 +58,9 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "
     count = F.col("_copies")
     if max_id is not None:
         firsts = firsts.where(F.col("_first") <= F.lit(max_id))
+    if distinct_rows:  # no copies to expand
+        return firsts.select(*cols, F.col("_first").cast("long").alias(id_col))
+    if max_id is not None:
         count = F.least(count, F.lit(max_id) - F.col("_first") + 1)
     firsts = firsts.withColumn("_take", count.cast("long"))
     small = firsts.where(F.col("_take") <= chunk).withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_take") - 1)))

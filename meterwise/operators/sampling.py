@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import materialize
@@ -43,6 +43,28 @@ def numbered_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     return few.select(*df.columns, "_copy").unionByName(many.select(*df.columns, "_copy"))
 
 
+def in_exact_sample(rows: DataFrame, rate: float | Decimal, seed: int) -> Column:
+    """Condition that holds for the rows that `exact_size_sample` draws from ``rows``, which must all differ.
+
+    Rows are only read, not sent between tasks: the condition compares each with the last one drawn.
+    """
+    hashed = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in rows.columns], F.lit(0).cast("long"))
+    bucket = F.shiftright(hashed, 48)
+    counts = sorted(tuple(r) for r in rows.groupBy(bucket.alias("_b")).count().collect())  # at most 65,536 buckets
+    left = sample_size(sum(n for _, n in counts), rate)
+    if left == 0:
+        return F.lit(False)
+    for cutoff, n in counts:
+        if left <= n:
+            break
+        left -= n
+    content = F.struct(*rows.columns)
+    last = (rows.where(bucket == F.lit(cutoff)).select(F.struct(hashed.alias("hash"), content.alias("row")).alias("r"))
+            .orderBy("r").limit(left).agg(F.max("r").alias("r")).first()["r"])
+    same = F.struct(*[F.lit(last["row"][f.name]).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    return (hashed < F.lit(last["hash"])) | ((hashed == F.lit(last["hash"])) & (content <= same))
+
+
 def exact_size_sample(df: DataFrame, rate: float | Decimal, seed: int, columns: list[str] | None = None,
                       size: int | None = None) -> DataFrame:
     """Draw exactly ``sample_size(n, rate)`` rows (or ``size`` rows when given)."""

@@ -20,9 +20,9 @@ from ..functions.rules import first_match
 from ..operators.customers import active_customer_months, distinct_customers
 from ..operators.joins import lookup_join
 from ..operators.tariffs import rate_usage, tariff_lookup
-from ..operators.usage import rated_usage
+from ..operators.usage import monthly_expected, rated_usage
 from ..sources.raw import RawTables
-from ..sources.storage import job_dir, publish_split, publish_table, read_split
+from ..sources.storage import job_dir, materialize, publish_split, publish_table, read_split
 from .reconciliation import DEFAULT_TOLERANCE, SUM_MONEY, reconcile, reconcile_expected
 
 ZERO = Decimal("0.00")
@@ -74,14 +74,15 @@ def control_test_scorecard(spark: SparkSession, data_dir: str, out_dir: str | No
                            tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Control test end to end: plant faults into a fresh bill run, reconcile the faulted bills,
     and score each category against the planted ledger (what the detectors catch and miss)."""
-    from .billing import plant_faults, run_bills
+    from .billing import clean_billing, plant_faults
     raw = RawTables(spark, data_dir)
-    final, ledger = plant_faults(run_bills(spark, data_dir), raw.customers, raw.tariffs, seed)
+    # What usage says is owed both makes the bills and checks them.
+    expected = materialize(monthly_expected(rated_usage(raw.usage, raw.tariffs)))
+    final, ledger = plant_faults(clean_billing(expected, raw.customers, raw.tariffs), raw.customers, raw.tariffs, seed)
     base = job_dir(spark, "control_test_scorecard", out_dir, data_dir)
     final = publish_table(final, f"{base}/fact_billing")
     ledger = publish_table(ledger, f"{base}/anomaly_ledger")
-    classified = reconcile(rated_usage(raw.usage, raw.tariffs), final, tolerance)
-    return score_detection(classified, ledger)
+    return score_detection(reconcile_expected(expected, final, tolerance), ledger)
 
 
 def ledger_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ Fault injection is a control test: it plants duplicated, zeroed, mis-rated and
 downgraded lines at set rates into clean bills and records each in a ledger, so the
 detectors can be scored against an answer key. Samples are drawn by seeded hashes, so
 the same input and seed plant the same faults whatever the partitioning. Each stage
-reads the output of the one before (faults stack) and is materialised in the shared
-folder to keep the plan short.
+reads the output of the one before (faults stack). Bill ids are unique, so sampled lines
+are marked where they are, without a join.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ..functions.labels import is_code
 from ..operators.customers import distinct_customers
 from ..operators.ids import sequential_ids
 from ..operators.joins import broadcast_if_small
-from ..operators.sampling import exact_size_sample
+from ..operators.sampling import exact_size_sample, in_exact_sample
 from ..operators.tariffs import message_rate, next_cheaper_plan, tariff_lookup
 from ..operators.usage import monthly_expected, rated_usage
 from ..sources.raw import RawTables
@@ -106,6 +106,11 @@ def _usage_lines(billing: DataFrame) -> DataFrame:
     return billing.where(F.col("charge_type") == "USAGE")
 
 
+def _sampled_usage(billing: DataFrame, rate, seed: int) -> Column:
+    """Whether a line is one of the sampled USAGE lines."""
+    return F.coalesce((F.col("charge_type") == "USAGE") & in_exact_sample(_usage_lines(billing), rate, seed), F.lit(False))
+
+
 def _ledger_rows(df: DataFrame, anomaly_type: str, impact: Column, detail: Column) -> DataFrame:
     return df.select("bill_id", "customer_id", "bill_month", F.upper("charge_type").alias("charge_type"),
                      F.lit(anomaly_type).alias("anomaly_type"), impact.cast(MONEY).alias("amount_impact"),
@@ -114,7 +119,7 @@ def _ledger_rows(df: DataFrame, anomaly_type: str, impact: Column, detail: Colum
 
 def inject_duplicates(billing: DataFrame, rate=DUPLICATE_RATE, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Append copies of sampled USAGE lines under new bill ids with the same fingerprint."""
-    picked = exact_size_sample(_usage_lines(billing), rate, seed)
+    picked = _usage_lines(billing).where(_sampled_usage(billing, rate, seed))
     max_id = billing.agg(F.max("bill_id")).first()[0] or 0
     copies = sequential_ids(picked.withColumnRenamed("bill_id", "_orig"), ["_orig"], id_col="bill_id", start=max_id)
     ledger = _ledger_rows(picked, "OVER_BILLING_DUPLICATE", F.col("billed_amount"),
@@ -124,9 +129,8 @@ def inject_duplicates(billing: DataFrame, rate=DUPLICATE_RATE, seed: int = 42) -
 
 def inject_unbilled(billing: DataFrame, rate=UNBILLED_RATE, seed: int = 43) -> tuple[DataFrame, DataFrame]:
     """Set sampled USAGE lines to 0.00; the fingerprint is left as it was."""
-    picked = exact_size_sample(_usage_lines(billing), rate, seed).select("bill_id").distinct().withColumn("_hit", F.lit(True))
-    marked = billing.join(picked, "bill_id", "left")
-    hit = F.col("_hit").isNotNull()
+    marked = billing.withColumn("_hit", _sampled_usage(billing, rate, seed))
+    hit = F.col("_hit")
     ledger = _ledger_rows(marked.where(hit), "UNBILLED_USAGE_LEAKAGE", -F.col("billed_amount"),
                           F.concat(F.lit("usage line zeroed, was "), F.col("billed_amount").cast("string")))
     out = marked.withColumn("billed_amount", F.when(hit, F.lit(ZERO).cast(MONEY)).otherwise(F.col("billed_amount")))
@@ -152,16 +156,14 @@ def inject_rating_errors(billing: DataFrame, tariffs: DataFrame, rate=RATING_ERR
                                              F.col("_rate_sum").alias("_own_sum")))
     other = broadcast_if_small(numbered.select(F.col("_n").alias("_other_n"), F.col("_rate_sum").alias("_other_sum"),
                                                F.col("plan_id").alias("_other_plan")))
-    picked = (exact_size_sample(_usage_lines(billing), rate, seed).select("bill_id").distinct()
-              .withColumn("_hit", F.lit(True)))
-    marked = billing.join(picked, "bill_id", "left").join(own, F.col("plan_id") == F.col("_own_plan"), "left")
+    marked = billing.withColumn("_hit", _sampled_usage(billing, rate, seed)).join(own, F.col("plan_id") == F.col("_own_plan"), "left")
     # Choose 1..k-1 and skip the line's own plan number, so the other plan always differs.
     draw = F.pmod(F.xxhash64(F.lit(seed), "bill_id"), F.lit(k - 1)) + 1
     other_n = F.when(F.col("_own_n").isNotNull() & (draw >= F.col("_own_n")), draw + 1).otherwise(draw)
     marked = marked.withColumn("_other_n", F.when(F.col("_hit"), other_n)).join(other, "_other_n", "left")
     factor = F.when(F.coalesce(F.col("_own_sum"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("_other_sum") / F.col("_own_sum"))
     new_amount = F.bround(F.col("billed_amount") * factor, 2).cast(MONEY)
-    hit = F.col("_hit").isNotNull()
+    hit = F.col("_hit")
     marked = marked.withColumn("_new", F.when(hit, new_amount))
     ledger = _ledger_rows(marked.where(hit), "RATING_ERROR", F.col("_new") - F.col("billed_amount"),
                           F.concat(F.lit("rated at "), F.coalesce(F.col("_other_plan"), F.lit("?")),
@@ -180,9 +182,9 @@ def inject_downgrades(billing: DataFrame, customers: DataFrame, tariffs: DataFra
     last = rentals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_keep"))
     cheaper = broadcast_if_small(next_cheaper_plan(tariffs).where(F.col("new_plan_id").isNotNull())
                                  .select(F.col("plan_id").alias("_from"), "new_plan_id", "new_rental"))
-    moved = (last.join(cheaper, F.col("plan_id") == F.col("_from"), "inner")
-             .select("bill_id", "new_plan_id", "new_rental").withColumn("_hit", F.lit(True)))
-    marked = billing.join(moved, "bill_id", "left")
+    moved = materialize(last.join(cheaper, F.col("plan_id") == F.col("_from"), "inner")
+                        .select("bill_id", "new_plan_id", "new_rental").withColumn("_hit", F.lit(True)))
+    marked = billing.join(broadcast_if_small(moved), "bill_id", "left")
     hit = F.col("_hit").isNotNull()
     ledger = _ledger_rows(marked.where(hit), "PRE_CHURN_DOWNGRADE", F.col("new_rental") - F.col("billed_amount"),
                           F.concat(F.lit("moved from "), F.col("plan_id"), F.lit(" to "), F.col("new_plan_id")))
@@ -193,16 +195,17 @@ def inject_downgrades(billing: DataFrame, customers: DataFrame, tariffs: DataFra
 
 def plant_faults(clean: DataFrame, customers: DataFrame, tariffs: DataFrame, seed: int = 42,
                  rates: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Duplicates, then zeroed lines, then rating errors, then downgrades; each sees the last."""
+    """Duplicates, then zeroed lines, then rating errors, then downgrades; each sees the last.
+
+    ``clean`` has a bill id of its own for each line, as a bill run gives them.
+    """
     rates = rates or {}
     billing = materialize(clean)
     ledgers = []
     billing, led = inject_duplicates(billing, rates.get("duplicate", DUPLICATE_RATE), seed)
     ledgers.append(materialize(led))
-    billing = materialize(billing)
     billing, led = inject_unbilled(billing, rates.get("unbilled", UNBILLED_RATE), seed + 1)
     ledgers.append(materialize(led))
-    billing = materialize(billing)
     billing, led = inject_rating_errors(billing, tariffs, rates.get("rating_error", RATING_ERROR_RATE), seed + 2)
     ledgers.append(materialize(led))
     billing = materialize(billing)

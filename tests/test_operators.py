@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterwise.operators import joins
 from meterwise.operators.ids import sequential_ids
 from meterwise.operators.joins import lookup_join
-from meterwise.operators.sampling import exact_size_sample, sample_size
+from meterwise.operators.sampling import exact_size_sample, in_exact_sample, sample_size
 from meterwise.operators.sketches import approx_distinct_by
 from meterwise.operators.usage import daily_charges
 
@@ -144,3 +144,13 @@ def test_a_sample_reads_its_input_twice(spark):
     rows = spark.range(400).select(F.udf(seen, "long")("id").alias("x"))
     assert exact_size_sample(rows, 0.1, seed=3).count() == 40
     assert read.value <= 2 * 400  # once to find the last bucket, once to rank
+
+
+def test_sample_condition_picks_the_drawn_rows_without_a_shuffle(spark):
+    k = F.col("id")
+    rows = spark.range(3000).select(k, F.when(k % 3 > 0, (k % 7).cast("decimal(12,2)")).alias("amount"), F.when(k % 5 > 0, k.cast("string")).alias("name"))
+    for rate, seed in ((D("0.015"), 7), (D("0.4"), 8), (D("0.0001"), 9), (D("1"), 10)):
+        picked = rows.where(in_exact_sample(rows, rate, seed))
+        assert "Exchange" not in picked._jdf.queryExecution().toString()
+        assert sorted(r.id for r in picked.collect()) == sorted(r.id for r in exact_size_sample(rows, rate, seed).collect())
+    assert rows.limit(0).where(in_exact_sample(rows.limit(0), D("0.5"), 1)).count() == 0
