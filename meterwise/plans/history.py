@@ -108,9 +108,10 @@ def publish_history(raw: RawTables, folder: str, months: list[dt.date] | None =
     """Bring the stored months up to date, then publish the history made from them; model jobs read what is returned."""
     figures, history = (VersionedTables(raw.spark, f"{folder}/{name}") for name in ("months", "history"))
     update_months(raw, figures, months, period)
-    features = month_end_features(stored_figures(figures), raw.customers, period)
+    stored = stored_figures(figures)
+    features = month_end_features(stored, raw.customers, period)
     run = history.new_run()
-    features.repartition("as_of", F.pmod("customer_key", F.lit(16))).write.partitionBy("as_of").parquet(run)
+    features.repartition(tasks_for(stored), "as_of", F.pmod("customer_key", F.lit(16))).write.partitionBy("as_of").parquet(run)
     history.publish(run)
     return raw.spark.read.schema(features.schema).parquet(run).select(*features.columns)
 
@@ -164,7 +165,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     """
     order = [F.col("cutoff"), F.col("score").desc(), F.col("customer_key")]
     sizes = scored.groupBy("cutoff").agg(F.count(F.lit(1)).alias("subscribers"), F.sum("label").cast("long").alias("churners"))
-    ranked = sequential_ids(scored, order, id_col="place", distinct_rows=True)
+    ranked = sequential_ids(scored, order, id_col="place", partitions=tasks_for(scored), distinct_rows=True)
     first = ranked.groupBy("cutoff").agg(F.min("place").alias("_first"))  # a few rows, one for each cutoff
     places = ranked.join(F.broadcast(first.join(sizes, "cutoff")), "cutoff").withColumn("place", F.col("place") - F.col("_first") + 1)
     top = (F.col("place") <= F.ceil(F.col("subscribers") / 10)).cast("long") * F.col("label").cast("long")

@@ -61,3 +61,10 @@ def test_later_data_changes_no_score_and_months_update_alone(spark, data_root, s
     # The stored months of the first table, brought up to date for the changed months only, give the second.
     months = [m for m in history.months_with_rows(raw) if m >= cutoff]
     assert same_rows(history.publish_history(RawTables(spark, changed), f"{scratch}/a", months).collect(), other.collect())
+
+
+def test_history_is_written_by_as_many_tasks_as_its_rows_need(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(history, "tasks_for", lambda rows: 24)
+    written = history.publish_history(RawTables(spark, f"{data_root}/sf0.001"), scratch)
+    files = written.select("as_of", F.input_file_name().alias("file")).distinct().groupBy("as_of").count().agg(F.max("count")).first()[0]
+    assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
